@@ -207,3 +207,17 @@ def guard_text(df: DataFrame, column: str, action: str = "flag",
     if action == "drop":
         return df.filter(F.size(cats) == 0)
     raise ValueError(f"unknown guard action {action!r}")
+
+
+def guard_report(payload: DataFrame, text: str = "request") -> DataFrame:
+    """Per log day and guard category: matching requests and distinct callers.
+
+    The day is the request time, or the logging time when the request time
+    is missing.  A request in two categories counts in both.
+    """
+    day = F.to_date(F.timestamp_millis(F.coalesce("timestamp_ms", "logged_ms")))
+    return (payload.select(day.alias("log_date"), "client_user_id",
+                           F.explode(guard_categories(F.col(text))).alias("category"))
+            .groupBy("log_date", "category")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_distinct("client_user_id").alias("users")))

@@ -15,9 +15,9 @@ from pyspark.sql.types import StructType
 
 from voltaic.functions.columns import valid_battery
 
-# Named quality rules over telemetry.  A row fails when the predicate is
-# false or null.
-TELEMETRY_RULES: Mapping[str, Column] = {"valid_battery": valid_battery("battery_pct")}
+def telemetry_rules() -> dict[str, Column]:
+    """Named quality rules over telemetry; a row fails when a predicate is false or null."""
+    return {"valid_battery": valid_battery("battery_pct")}
 
 
 def _passes(pred: Column) -> Column:

@@ -106,11 +106,18 @@ def latency_percentiles(usage: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     "requests"))
 
 
-def daily_active_users(usage: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per stored date: exact requests and HyperLogLog++ distinct users."""
+def daily_active_users(usage: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per stored date: exact requests and sketched distinct users.
+
+    The DataSketches HLL sketch keeps exact coupon lists while a day has
+    few users and switches to a fixed-size dense sketch (about 0.8% error
+    at ``lg_config_k=14``) as the count grows, so memory per group stays
+    bounded and the partial sketches merge map-side.
+    """
     return (usage.groupBy("date")
             .agg(F.count(F.lit(1)).alias("requests"),
-                 F.approx_count_distinct("user_name", rsd).alias("active_users")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_name", lg_config_k))
+                 .alias("active_users")))
 
 
 def rate_limit_audit(usage: DataFrame, calls: int = 100, period: str = "1 minute",
