@@ -20,6 +20,16 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.columns import as_double_ratio, round_to_double, valid_battery
 
+def remainder_counts(spark, n: int = 1_000_000, m: int = 7) -> DataFrame:
+    """The environment check's group-by: ``id * 2`` and ``id % m`` over a range, counted.
+
+    The doubled column is never used, so Catalyst prunes it away.
+    """
+    return (spark.range(n).select((F.col("id") * 2).alias("doubled"),
+                                  (F.col("id") % m).alias("remainder"))
+            .groupBy("remainder").count())
+
+
 # ---------------------------------------------------------------- telemetry
 
 

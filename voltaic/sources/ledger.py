@@ -102,10 +102,35 @@ def append_ledger_lines(lines: DataFrame, path: str) -> bool:
     return new
 
 
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV ledger as text lines, skipping header lines."""
-    df = spark.read.schema(LEDGER_TEXT_SCHEMA).option("header", "false").csv(path)
+def _drop_header_lines(df: DataFrame) -> DataFrame:
     is_header = F.lit(True)
     for name in LEDGER_FIELDS:
         is_header = is_header & F.col(name).eqNullSafe(F.lit(name))
     return df.filter(~is_header)
+
+
+def stream_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV ledger folder as a stream of newly appended lines."""
+    df = (spark.readStream.schema(LEDGER_TEXT_SCHEMA).option("header", "false")
+          .option("nullValue", "\\N").csv(path))
+    return _drop_header_lines(df)
+
+
+def import_csv(spark: SparkSession, path: str, target: str, schema: StructType | str,
+               overwrite: bool = False) -> DataFrame:
+    """Create a Parquet table from a headed CSV file unless the table exists."""
+    if overwrite or not path_exists(spark, target):
+        (spark.read.schema(schema).option("header", "true").csv(path)
+         .write.mode("overwrite").parquet(target))
+    return spark.read.parquet(target)
+
+
+def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV ledger as text lines, skipping header lines.
+
+    The writer quotes empty text (``""``) and leaves nulls bare; with the
+    null marker moved off the empty string, both read back as they were.
+    """
+    df = (spark.read.schema(LEDGER_TEXT_SCHEMA).option("header", "false")
+          .option("nullValue", "\\N").csv(path))
+    return _drop_header_lines(df)
