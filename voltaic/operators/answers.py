@@ -12,6 +12,7 @@ Arrow batches in ``mapInPandas``.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -242,7 +243,7 @@ STATEMENT_RESULT_SCHEMA = StructType([
 
 
 def run_statements(statements: DataFrame, views: dict[str, DataFrame], limit: int = 10,
-                   max_statements: int = 10_000) -> DataFrame:
+                   max_statements: int = 10_000, parallel: int = 8) -> DataFrame:
     """Run each distinct accepted SELECT on the given views; keep up to ``limit`` rows.
 
     Generated SQL can only be planned by the session, so each distinct text
@@ -257,20 +258,26 @@ def run_statements(statements: DataFrame, views: dict[str, DataFrame], limit: in
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     distinct = statements.filter(F.col("sql").isNotNull()).select("sql").distinct()
-    if distinct.limit(max_statements + 1).count() > max_statements:
+    texts = [r["sql"] for r in distinct.limit(max_statements + 1).collect()]
+    if len(texts) > max_statements:
         raise ValueError(f"more than {max_statements} distinct statements to run")
-    results = []
-    for (text,) in distinct.toLocalIterator():
+
+    def run(text: str) -> tuple:
         try:
             df = spark.sql(text)
             names = df.columns
             renamed = df.toDF(*[f"c{i}" for i in range(len(names))])
             rows = [list(r) for r in renamed.select(
                 *[F.col(c).cast("string") for c in renamed.columns]).limit(limit).collect()]
-            results.append((text, names, rows, None if rows else "no rows"))
+            return text, names, rows, None if rows else "no rows"
         except Exception as exc:  # a failing statement is a per-row result
             first_line = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
-            results.append((text, None, None, first_line[:ERROR_TEXT_LIMIT]))
+            return text, None, None, first_line[:ERROR_TEXT_LIMIT]
+
+    # Each statement is a small independent job; submitting them from a few
+    # threads lets the scheduler overlap them.
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        results = list(pool.map(run, texts))
     outcome = spark.createDataFrame(results, STATEMENT_RESULT_SCHEMA)
     return statements.join(outcome, "sql", "left")
 

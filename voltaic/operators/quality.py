@@ -8,6 +8,7 @@ row per rule or column.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +26,15 @@ def _passes(pred: Column) -> Column:
 
 
 def expect_or_drop(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """Keep rows that pass every rule."""
-    keep = F.lit(True)
+    """Keep rows that pass every rule.
+
+    A filter already drops rows whose predicate is null, so the rules are
+    used bare, which lets Catalyst push them into the Parquet scan.
+    """
+    out = df
     for pred in rules.values():
-        keep = keep & _passes(pred)
-    return df.filter(keep)
+        out = out.filter(pred)
+    return out
 
 
 def expectation_report(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
@@ -74,29 +79,29 @@ def split_non_null(df: DataFrame, schema: StructType) -> tuple[DataFrame, DataFr
 
 
 def profile(df: DataFrame, comments: Mapping[str, str] | None = None) -> DataFrame:
-    """Data dictionary with statistics, one row per column, in one pass.
-
-    Exact distinct counts use Spark's distinct-aggregate rewrite, whose
-    partial aggregation removes repeated values before the shuffle.
+    """Data dictionary with statistics, one row per column.
+
+    Each column gets its own aggregate with a single exact distinct count,
+    which Spark plans as a partial aggregation keyed by the column's value
+    (repeated values collapse before the shuffle) and reads only that
+    column from Parquet.  The per-column rows are unioned into one plan.
+    Putting all distinct counts in one aggregate instead would make Spark
+    expand every row once per column.
     """
     comments = comments or {}
-    aggs = []
-    for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"),
-                 F.count_distinct(c).alias(f"d{i}"),
-                 F.min(c).cast("string").alias(f"lo{i}"),
-                 F.max(c).cast("string").alias(f"hi{i}")]
-    stats = df.agg(*aggs)
     rows = []
     for i, f in enumerate(df.schema.fields):
-        rows.append(F.struct(
-            F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.lit(comments.get(f.name)).cast("string").alias("comment"),
-            F.col(f"n{i}").alias("null_count"), F.col(f"d{i}").alias("distinct_count"),
-            F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value")))
-    return stats.select(F.inline(F.array(*rows)))
+        c = F.col(f"`{f.name}`")
+        rows.append(df.select(c).agg(
+            F.count_if(c.isNull()).alias("null_count"),
+            F.count_distinct(c).alias("distinct_count"),
+            F.min(c).cast("string").alias("min_value"),
+            F.max(c).cast("string").alias("max_value"))
+            .select(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
+                    F.lit(f.dataType.simpleString()).alias("data_type"),
+                    F.lit(comments.get(f.name)).cast("string").alias("comment"),
+                    "null_count", "distinct_count", "min_value", "max_value"))
+    return reduce(DataFrame.unionByName, rows)
 
 
 def validate_schema(df: DataFrame,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,12 +123,21 @@ def _traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.build_traces(questions, routed, _resolved(spark, data_dir), classify_ms)
 
 
+def append_run(df: DataFrame, table: str) -> DataFrame:
+    """Append ``df`` to ``table`` as a new ``run_id`` partition and return what was written.
+
+    Returning the written partition means callers read the stored rows
+    instead of recomputing the plan a second time.
+    """
+    path = f"{table}/run_id={uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def build_traces(spark: SparkSession, data_dir: str, trace_table: str | None = None) -> DataFrame:
     """One audit trace per question, appended to the trace table."""
     trace_table = trace_table or work_path(spark, "tables", _folder_key(data_dir), "traces")
-    traces = _traces(spark, data_dir)
-    traces.write.mode("append").parquet(trace_table)
-    return traces
+    return append_run(_traces(spark, data_dir), trace_table)
 
 
 _SECS = ("round(CAST((coalesce(c.latency_ms, 0) + coalesce(r.answer_ms, 0)) / 1000.0 "
@@ -331,9 +341,8 @@ def question_answering_batch(spark: SparkSession, data_dir: str, who: gov.Princi
         "question_id", F.col("latency_ms").alias("classify_ms"))
     traces = ops.build_traces(questions, routed, answers, classify_ms)
     trace_table = trace_table or work_path(spark, "tables", _folder_key(data_dir), "qa_traces")
-    result = traces.join(answers.select("question_id", "context"), "question_id", "left")
-    result.write.mode("append").parquet(trace_table)
-    return result
+    return append_run(traces.join(answers.select("question_id", "context"), "question_id", "left"),
+                      trace_table)
 
 
 def compare_providers(spark: SparkSession, data_dir: str, model_fn=offline_model,
