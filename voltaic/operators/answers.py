@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from voltaic.functions.columns import EDGE_ASCII_SPACE, EDGE_SPACE, is_filled, strip_space
+from voltaic.functions.shipping import ship_package_code
 
 DATA_ROUTE, GENERAL_ROUTE = "data", "general"
 # Scorers of the answer evaluation, each a named set of guidelines.
@@ -305,6 +306,7 @@ def generate(df: DataFrame, template: str, columns: Sequence[str], model_fn: Mod
     to 200 characters; the job carries on.  Concurrency equals the number
     of partitions, so repartition before calling a rate-limited model.
     """
+    ship_package_code()
     prompt = F.format_string(template, *[F.col(c) for c in columns])
     staged = df.select(*keep, prompt.alias("prompt"))
     out_schema = StructType([*[staged.schema[c] for c in keep],
