@@ -257,4 +257,7 @@ def unified_costs(ledger: DataFrame, payload: DataFrame,
     gateway = payload.select(F.lit("gateway").alias("source"), F.lit("gateway").alias("provider"),
                              flat_cost("total_tokens", usd_per_token).cast("double").alias("cost"),
                              F.date_trunc("second", millis_to_ts("timestamp_ms")).alias("ts"))
-    return external.unionByName(gateway).orderBy(F.col("ts").desc_nulls_last())
+    # Rows at the same second keep a fixed order: source, provider, cost.
+    return external.unionByName(gateway).orderBy(
+        F.col("ts").desc_nulls_last(), F.col("source").asc(), F.col("provider").asc_nulls_first(),
+        F.col("cost").asc_nulls_first())

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +12,13 @@ from voltaic.functions.lookup import bounded_broadcast, fits
 from voltaic.operators import answers as ops
 from voltaic.operators import governance as gov
 from voltaic.operators.models import offline_model
-from voltaic.plans.common import ANALYST, load
+from voltaic.plans.common import ANALYST, folder_key, load
 from voltaic.session import work_path
 
 TRACE_COLUMNS = ("question_id", "user", "session", "routing_decision", "source_used",
                  "response_time_sec", "sql", "answer_text")
 
 
-def _folder_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def _latest_sql(purpose: str, keys: str = "question_id") -> str:
     """DuckDB: the latest successful reply of ``purpose`` per key."""
     return f"""(SELECT {keys}, reply, latency_ms FROM (
@@ -136,7 +131,7 @@ def append_run(df: DataFrame, table: str) -> DataFrame:
 
 def build_traces(spark: SparkSession, data_dir: str, trace_table: str | None = None) -> DataFrame:
     """One audit trace per question, appended to the trace table."""
-    trace_table = trace_table or work_path(spark, "tables", _folder_key(data_dir), "traces")
+    trace_table = trace_table or work_path(spark, "tables", folder_key(data_dir), "traces")
     return append_run(_traces(spark, data_dir), trace_table)
 
 
@@ -340,7 +335,7 @@ def question_answering_batch(spark: SparkSession, data_dir: str, who: gov.Princi
     classify_ms = ops.latest_replies(replies, "classify").select(
         "question_id", F.col("latency_ms").alias("classify_ms"))
     traces = ops.build_traces(questions, routed, answers, classify_ms)
-    trace_table = trace_table or work_path(spark, "tables", _folder_key(data_dir), "qa_traces")
+    trace_table = trace_table or work_path(spark, "tables", folder_key(data_dir), "qa_traces")
     return append_run(traces.join(answers.select("question_id", "context"), "question_id", "left"),
                       trace_table)
 

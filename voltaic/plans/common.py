@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,11 @@ ADMIN = principal("admin@ops.example", [ADMINS])
 PII_READER = principal("auditor@ops.example", [PII_READERS])
 
 
+def folder_key(data_dir: str) -> str:
+    """A short stable name for a data folder, to keep tables derived from it apart."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def load(spark: SparkSession, data_dir: str, name: str,
          columns: Sequence[str] | None = None) -> DataFrame:
     """Read one table of ``data_dir`` in a session that renders times in UTC."""

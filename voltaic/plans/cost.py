@@ -2,22 +2,15 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import cost as ops
 from voltaic.operators import quality
-from voltaic.plans.common import load
+from voltaic.plans.common import folder_key, load
 from voltaic.session import new_run_path, work_path
 from voltaic.sources import ledger as ledger_io
 
 
-def _folder_key(data_dir: str) -> str:
-    """A short stable name for a data folder, to keep its derived tables apart."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 # DuckDB typed view of the text ledger, mirroring ``typed_ledger``.
 TYPED_LEDGER_CTE = rf"""typed AS (
   SELECT CASE WHEN regexp_full_match(ts, '{ledger_io.TS_SHAPE[1:-1]}')
@@ -173,7 +166,7 @@ UNION ALL
 SELECT 'gateway', 'gateway', CAST(total_tokens * 0.0001 AS DOUBLE),
        date_trunc('second', epoch_ms(timestamp_ms))
 FROM gateway_payload
-ORDER BY ts DESC NULLS LAST
+ORDER BY ts DESC NULLS LAST, source, provider NULLS FIRST, cost NULLS FIRST
 """
 
 
@@ -204,7 +197,7 @@ LEDGER_SCHEMA_CHECK_SQL = _schema_check_sql()
 def cost_ledger_import(spark: SparkSession, data_dir: str, target: str | None = None,
                        overwrite: bool = False) -> DataFrame:
     """Create the typed cost table from the text ledger unless it already exists."""
-    target = target or work_path(spark, "tables", _folder_key(data_dir), "cost_ledger_typed")
+    target = target or work_path(spark, "tables", folder_key(data_dir), "cost_ledger_typed")
     table, _, _ = ledger_io.import_ledger(spark, load(spark, data_dir, "cost_ledger"), target,
                                           overwrite)
     return table
@@ -294,7 +287,7 @@ def cost_ledger_log_calls(spark: SparkSession, data_dir: str,
     Returns this run's lines.  The default ledger lives below the shared
     folder, one per data folder, and grows by one batch of lines per run.
     """
-    ledger_path = ledger_path or work_path(spark, "ledgers", _folder_key(data_dir), "cost_ledger")
+    ledger_path = ledger_path or work_path(spark, "ledgers", folder_key(data_dir), "cost_ledger")
     lines = ops.ledger_lines(load(spark, data_dir, "response_chunks"),
                              load(spark, data_dir, "price_list"))
     # Persist the run's lines once, so the appended file and the returned

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
 from functools import reduce
 
@@ -14,17 +13,13 @@ from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField,
 from voltaic.operators import fleet
 from voltaic.operators import governance as gov
 from voltaic.operators import quality
-from voltaic.plans.common import ADMIN, ANALYST, dround, load
+from voltaic.plans.common import ADMIN, ANALYST, dround, folder_key, load
 from voltaic.session import work_path
 from voltaic.sources.tables import PROJECT_TABLES
 
 TOKYO_FILTER = f"location = '{gov.DEFAULT_VISIBLE_LOCATION}'"
 
 
-def _folder_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 # ------------------------------------------------------------ policy views
 
 def row_filter_view(spark: SparkSession, data_dir: str,
@@ -181,7 +176,7 @@ def vehicle_logs_load(spark: SparkSession, data_dir: str, target: str | None = N
     Rows with a null in a declared field go to the quarantine table with
     the names of those fields.  Both tables are replaced whole on each run.
     """
-    base = work_path(spark, "tables", _folder_key(data_dir))
+    base = work_path(spark, "tables", folder_key(data_dir))
     target = target or f"{base}/vehicle_logs"
     quarantine = quarantine or f"{base}/vehicle_logs_quarantine"
     loaded, rejected = quality.split_non_null(load(spark, data_dir, "telemetry"),
