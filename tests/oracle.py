@@ -78,6 +78,8 @@ def assert_same(spark_df, con, sql: str, ordered: bool = False) -> None:
     ref = con.execute(sql)
     ref_cols = [d[0] for d in ref.description]
     assert ref_cols == columns, f"columns differ: {ref_cols} vs {columns}"
+    zoned = [d[0] for d in ref.description if "TIME ZONE" in str(d[1]).upper()]
+    assert not zoned, f"reference SQL returns zone-aware timestamps in {zoned}"
     want = rows_of([dict(zip(ref_cols, r)) for r in ref.fetchall()], columns)
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs sql {len(want)}"
     if not ordered:

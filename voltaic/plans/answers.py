@@ -206,7 +206,7 @@ def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SESSION_ACTIVITY_SQL = f"""
 SELECT session_id, count(*) AS questions, count(DISTINCT user_name) AS users,
-       min(asked_at) AS first_asked, max(asked_at) AS last_asked,
+       min(asked_at AT TIME ZONE 'UTC') AS first_asked, max(asked_at AT TIME ZONE 'UTC') AS last_asked,
        count(*) FILTER (WHERE nl_sql IS NOT NULL AND ({_HAS_TEXT} OR {_HAS_ROWS}))
          AS answered_by_service
 FROM questions GROUP BY session_id

@@ -40,3 +40,9 @@ def utc(col: str) -> str:
 
 def dround(expr: str, places: int) -> str:
     return f"CAST(round(CAST({expr} AS DECIMAL(38,10)), {places}) AS DOUBLE)"
+
+
+# Telemetry's columns with both times as plain UTC timestamps, as Spark
+# returns them in a UTC session.
+TELEMETRY_SQL_COLUMNS = ("log_id, vehicle_id, location, battery_pct, speed_kmh, temperature_c, "
+                         f"{utc('timestamp')} AS timestamp, {utc('received_at')} AS received_at")

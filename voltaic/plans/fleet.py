@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import fleet as ops
-from voltaic.plans.common import dround, load, utc
+from voltaic.plans.common import TELEMETRY_SQL_COLUMNS, dround, load, utc
 
 TRIP_COLUMNS = ("trip_id", "vehicle_id", "trip_date", "distance_km", "energy_kwh",
                 "avg_speed_kmh", "battery_temp_c", "regen_kwh")
@@ -27,7 +27,7 @@ def low_battery_readings(spark: SparkSession, data_dir: str, threshold: float =
     return ops.low_battery(load(spark, data_dir, "telemetry"), threshold, inclusive)
 
 
-LOW_BATTERY_READINGS_SQL = "SELECT * FROM telemetry WHERE battery_pct <= 30"
+LOW_BATTERY_READINGS_SQL = f"SELECT {TELEMETRY_SQL_COLUMNS} FROM telemetry WHERE battery_pct <= 30"
 
 
 def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def telemetry_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return ops.preview(load(spark, data_dir, "telemetry"), n, ["log_id"])
 
 
-TELEMETRY_PREVIEW_SQL = "SELECT * FROM telemetry ORDER BY log_id LIMIT 10"
+TELEMETRY_PREVIEW_SQL = f"SELECT {TELEMETRY_SQL_COLUMNS} FROM telemetry ORDER BY log_id LIMIT 10"
 
 
 def late_reading_report(spark: SparkSession, data_dir: str, delay_seconds: int = 600) -> DataFrame:
@@ -113,7 +113,7 @@ def telemetry_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.dedup_readings(load(spark, data_dir, "telemetry"))
 
 
-TELEMETRY_DEDUP_SQL = "SELECT DISTINCT * FROM telemetry"
+TELEMETRY_DEDUP_SQL = f"SELECT DISTINCT {TELEMETRY_SQL_COLUMNS} FROM telemetry"
 
 
 def unknown_vehicle_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +123,8 @@ def unknown_vehicle_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                 load(spark, data_dir, "fleet", ["vehicle_id"]))
 
 
-UNKNOWN_VEHICLE_REPORT_SQL = """
-WITH t AS (SELECT vehicle_id, count(*) AS telemetry_rows, min(timestamp) AS first_seen
+UNKNOWN_VEHICLE_REPORT_SQL = f"""
+WITH t AS (SELECT vehicle_id, count(*) AS telemetry_rows, min({utc('timestamp')}) AS first_seen
            FROM telemetry GROUP BY 1),
      r AS (SELECT vehicle_id, count(*) AS trip_rows FROM trips GROUP BY 1)
 SELECT coalesce(t.vehicle_id, r.vehicle_id) AS vehicle_id,

@@ -13,7 +13,8 @@ from pyspark.sql.types import (DoubleType, IntegerType, StringType, StructField,
 from voltaic.operators import fleet
 from voltaic.operators import governance as gov
 from voltaic.operators import quality
-from voltaic.plans.common import ADMIN, ANALYST, dround, folder_key, load
+from voltaic.plans.common import (ADMIN, ANALYST, TELEMETRY_SQL_COLUMNS, dround, folder_key,
+                                  load, utc)
 from voltaic.session import work_path
 from voltaic.sources.tables import PROJECT_TABLES
 
@@ -28,7 +29,7 @@ def row_filter_view(spark: SparkSession, data_dir: str,
     return gov.filter_rows(load(spark, data_dir, "telemetry"), gov.DEFAULT_ROW_FILTER, who)
 
 
-ROW_FILTER_VIEW_SQL = f"SELECT * FROM telemetry WHERE {TOKYO_FILTER}"
+ROW_FILTER_VIEW_SQL = f"SELECT {TELEMETRY_SQL_COLUMNS} FROM telemetry WHERE {TOKYO_FILTER}"
 
 
 def column_mask_view(spark: SparkSession, data_dir: str,
@@ -38,7 +39,8 @@ def column_mask_view(spark: SparkSession, data_dir: str,
 
 
 _MASKED_COLUMNS = (f"log_id, '{gov.VEHICLE_ID_MASK}' AS vehicle_id, location, battery_pct, "
-                   "speed_kmh, temperature_c, timestamp, received_at")
+                   f"speed_kmh, temperature_c, {utc('timestamp')} AS timestamp, "
+                   f"{utc('received_at')} AS received_at")
 COLUMN_MASK_VIEW_SQL = f"SELECT {_MASKED_COLUMNS} FROM telemetry"
 
 
@@ -59,7 +61,8 @@ def tag_masked_view(spark: SparkSession, data_dir: str, who: gov.Principal = ANA
 
 TAG_MASKED_VIEW_SQL = f"""
 SELECT log_id, '{gov.PII_MASK}' AS vehicle_id, '{gov.PII_MASK}' AS location, battery_pct,
-       speed_kmh, temperature_c, timestamp, received_at
+       speed_kmh, temperature_c, {utc('timestamp')} AS timestamp,
+       {utc('received_at')} AS received_at
 FROM telemetry
 """
 
@@ -186,8 +189,9 @@ def vehicle_logs_load(spark: SparkSession, data_dir: str, target: str | None = N
     return spark.read.parquet(target)
 
 
-VEHICLE_LOGS_LOAD_SQL = """
-SELECT log_id, vehicle_id, location, battery_pct, speed_kmh, temperature_c, timestamp
+VEHICLE_LOGS_LOAD_SQL = f"""
+SELECT log_id, vehicle_id, location, battery_pct, speed_kmh, temperature_c,
+       {utc('timestamp')} AS timestamp
 FROM telemetry
 WHERE log_id IS NOT NULL AND vehicle_id IS NOT NULL AND location IS NOT NULL
   AND battery_pct IS NOT NULL AND speed_kmh IS NOT NULL AND temperature_c IS NOT NULL
