@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voltaic.functions.columns import flat_cost, millis_to_ts, parse_timestamp, pct
 from voltaic.functions.lookup import bounded_broadcast
+from voltaic.functions.ordering import numbered
 
 log = logging.getLogger(__name__)
 
@@ -121,35 +122,25 @@ def daily_active_users(usage: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 
 def rate_limit_audit(usage: DataFrame, calls: int = 100, period: str = "1 minute",
-                     key: str = "user_name", slice_unit: str = "second") -> DataFrame:
+                     key: str = "user_name", piece_rows: int = 1_000_000) -> DataFrame:
     """Requests beyond ``calls`` per ``key`` in fixed, epoch-aligned windows.
 
     Only windows over the quota can hold flagged requests, so those are
-    found first with a partial aggregate and the numbering runs on their
-    rows alone.  A hot window is split into time slices: each slice's
-    offset inside its window comes from a small table of slice counts, and
-    rows are numbered within their slice, so no single task has to sort a
-    whole burst window.
+    found first with a partial aggregate and only their rows are numbered.
+    Numbering uses ``numbered``: rows are sliced by their exact request
+    time (second precision), large slices are cut by request id, and each
+    piece's offset comes from a small count table, so a burst window of
+    any size is numbered exactly without one task sorting all of it.
     """
     ts = parse_timestamp("request_time", REQUEST_TIME_FORMAT)
     rows = (usage.select("request_id", key, ts.alias("ts"))
             .filter(F.col("ts").isNotNull())
-            .withColumn("window_start", F.window("ts", period).start)
-            .withColumn("slice", F.date_trunc(slice_unit, "ts")))
+            .withColumn("window_start", F.window("ts", period).start))
     hot_windows = (rows.groupBy(key, "window_start").agg(F.count(F.lit(1)).alias("n"))
                    .filter(F.col("n") > calls).select(key, "window_start"))
     candidates = rows.join(hot_windows, [key, "window_start"], "left_semi")
-    slice_offsets = (candidates.groupBy(key, "window_start", "slice")
-                     .agg(F.count(F.lit(1)).alias("slice_n"))
-                     .withColumn("offset", F.coalesce(F.sum("slice_n").over(
-                         Window.partitionBy(key, "window_start").orderBy("slice")
-                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-                     .drop("slice_n"))
-    in_slice = F.row_number().over(
-        Window.partitionBy(key, "window_start", "slice").orderBy("ts", "request_id"))
-    return (candidates.withColumn("n_in_slice", in_slice)
-            .join(slice_offsets, [key, "window_start", "slice"])
-            .withColumn("call_number", (F.col("offset") + F.col("n_in_slice")).cast("bigint"))
+    return (numbered(candidates, [key, "window_start"], "ts", "request_id", "call_number",
+                     piece_rows)
             .filter(F.col("call_number") > calls)
             .select("request_id", key, "window_start", "call_number"))
 
