@@ -74,6 +74,28 @@ def test_question_answering_batch_traces_every_question(spark, sf_tiny, scratch)
     assert spark.read.parquet(f"{scratch}/traces").count() == n
 
 
+def test_judge_answers_scores_every_answer_under_every_scorer(spark):
+    from voltaic.operators import answers as ops
+    from voltaic.operators.models import offline_judge
+
+    # Questions and answers made up for the test.
+    df = spark.createDataFrame([(1, "Which model is most efficient?", "EV-A at 0.15 kWh/km"),
+                                (2, "Any hot days?", ""), (3, None, None)],
+                               "question_id bigint, message string, answer string")
+    got = {(r["question_id"], r["scorer"]): r for r in ops.judge_answers(df, offline_judge).collect()}
+    assert len(got) == 3 * len(ops.SCORER_GUIDELINES)
+    assert got[(1, "safety")]["verdict"] == "yes" and got[(1, "safety")]["passed"] is True
+    assert got[(2, "transparency")]["verdict"] == "no" and got[(3, "safety")]["passed"] is False
+    assert got[(1, "relevance_to_query")]["rationale"] == "an answer was given"
+
+
+def test_judge_resolved_answers_covers_every_question(spark, sf_tiny):
+    from voltaic.operators.answers import SCORER_GUIDELINES
+
+    n = answers.load(spark, sf_tiny, "questions").count()
+    assert answers.judge_resolved_answers(spark, sf_tiny).count() == n * len(SCORER_GUIDELINES)
+
+
 def test_compare_providers_fans_out_to_available_providers(spark, sf_tiny):
     out = answers.compare_providers(spark, sf_tiny)
     prompts = answers.load(spark, sf_tiny, "gateway_usage").select("prompt").distinct().count()

@@ -237,6 +237,16 @@ def test_import_ledger_creates_once(spark, scratch):
     assert replaced and table.count() == 2
 
 
+def test_user_slug(spark):
+    from voltaic.functions.columns import user_slug
+
+    # Addresses made up for the test.
+    df = spark.createDataFrame([("taro.yamada-x@ops.example",), ("averyveryverylongname.person@x.example",),
+                                ("nobody",)], "email string")
+    assert [r[0] for r in df.select(user_slug("email")).collect()] == \
+        ["taro_yamada_x", "averyveryverylongnam", "nobody"]
+
+
 def test_remainder_counts(spark):
     got = {r["remainder"]: r["count"] for r in fleet.remainder_counts(spark).collect()}
     assert got[0] == 142_858 and all(got[k] == 142_857 for k in range(1, 7))

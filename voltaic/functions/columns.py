@@ -76,6 +76,11 @@ def pct(part: Column | str, whole: Column | str, places: int) -> Column:
     return F.round(F.try_divide(col(part) * F.lit(100.0), col(whole)), places)
 
 
+def user_slug(email: Column | str, width: int = 20) -> Column:
+    """A per-user schema name: the text before '@', with '.' and '-' as '_', cut to ``width``."""
+    return F.substring(F.translate(F.substring_index(col(email), "@", 1), ".-", "__"), 1, width)
+
+
 def millis_to_ts(c: Column | str) -> Column:
     return F.timestamp_millis(col(c))
 

@@ -18,6 +18,20 @@ def word_count(text: str) -> int:
     return len(text.split())
 
 
+def offline_judge(prompts: pd.Series, max_tokens: int, system: str | None = None) -> pd.DataFrame:
+    """Deterministic stand-in judge: 'yes' when the prompt carries a non-empty answer."""
+    texts = []
+    for prompt in prompts:
+        text = "" if prompt is None else str(prompt)
+        answer = text.split("\nAnswer: ", 1)[1].rsplit("\nReply ", 1)[0] if "\nAnswer: " in text else ""
+        texts.append("yes | an answer was given" if answer.strip() else "no | the answer is empty")
+    n = len(texts)
+    return pd.DataFrame({"text": texts,
+                         "prompt_tokens": pd.Series([word_count(str(p)) for p in prompts], dtype="int64"),
+                         "completion_tokens": pd.Series([word_count(t) for t in texts], dtype="int64"),
+                         "error": [None] * n})
+
+
 def offline_model(prompts: pd.Series, max_tokens: int, system: str | None = None) -> pd.DataFrame:
     """Deterministic stand-in: acknowledges the whole prompt, counts words as tokens.
 

@@ -11,7 +11,7 @@ from voltaic.functions.columns import is_filled
 from voltaic.functions.lookup import bounded_broadcast, fits
 from voltaic.operators import answers as ops
 from voltaic.operators import governance as gov
-from voltaic.operators.models import offline_model
+from voltaic.operators.models import offline_judge, offline_model
 from voltaic.plans.common import ANALYST, folder_key, load
 from voltaic.session import work_path
 
@@ -167,6 +167,17 @@ FROM {_latest_sql('judge', 'question_id, scorer')}
 """
 
 
+def judge_resolved_answers(spark: SparkSession, data_dir: str, judge_fn=offline_judge) -> DataFrame:
+    """Score each question's resolved answer under every scorer with a judge model.
+
+    Where recorded judge verdicts are missing, this produces them: the
+    answer chosen by ``resolve_answers`` is judged per guideline set.
+    """
+    questions = load(spark, data_dir, "questions", ["question_id", "message"])
+    resolved = _resolved(spark, data_dir).select("question_id", "answer")
+    return ops.judge_answers(questions.join(resolved, "question_id", "left"), judge_fn)
+
+
 def scorer_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rate per scorer over all evaluated answers."""
     return ops.scorer_pass_rates(answer_evaluation(spark, data_dir))
