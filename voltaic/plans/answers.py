@@ -15,9 +15,6 @@ from voltaic.operators.models import offline_judge, offline_model
 from voltaic.plans.common import ANALYST, folder_key, load
 from voltaic.session import work_path
 
-TRACE_COLUMNS = ("question_id", "user", "session", "routing_decision", "source_used",
-                 "response_time_sec", "sql", "answer_text")
-
 
 def _latest_sql(purpose: str, keys: str = "question_id") -> str:
     """DuckDB: the latest successful reply of ``purpose`` per key."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import cost as ops
@@ -10,6 +12,7 @@ from voltaic.plans.common import folder_key, load
 from voltaic.session import new_run_path, work_path
 from voltaic.sources import ledger as ledger_io
 
+log = logging.getLogger(__name__)
 
 # DuckDB typed view of the text ledger, mirroring ``typed_ledger``.
 TYPED_LEDGER_CTE = rf"""typed AS (
@@ -198,8 +201,13 @@ def cost_ledger_import(spark: SparkSession, data_dir: str, target: str | None =
                        overwrite: bool = False) -> DataFrame:
     """Create the typed cost table from the text ledger unless it already exists."""
     target = target or work_path(spark, "tables", folder_key(data_dir), "cost_ledger_typed")
-    table, _, _ = ledger_io.import_ledger(spark, load(spark, data_dir, "cost_ledger"), target,
-                                          overwrite)
+    table, failed, created = ledger_io.import_ledger(spark, load(spark, data_dir, "cost_ledger"),
+                                                     target, overwrite)
+    if created:
+        counts = {r["column_name"]: r["failed_casts"] for r in failed.collect()}
+        log.info("created %s; failed casts per column: %s", target, counts)
+    else:
+        log.info("%s exists; left unchanged", target)
     return table
 
 

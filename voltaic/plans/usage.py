@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import governance as gov
 from voltaic.operators import usage as ops
-from voltaic.plans.common import dround, load, utc
+from voltaic.plans.common import dround, load
 
 HOT_USER = "fleet.bot@ops.example"
 
