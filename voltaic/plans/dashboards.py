@@ -9,6 +9,7 @@ like a refreshed tile.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,19 @@ from voltaic.sources import ledger as ledger_io
 
 
 def _write_tiles(spark: SparkSession, out: str,
-                 tiles: dict[str, Callable[[], DataFrame]]) -> DataFrame:
-    listed = []
-    for name, build in tiles.items():
+                 tiles: dict[str, Callable[[], DataFrame]], parallel: int = 4) -> DataFrame:
+    """Write every tile; tiles are independent jobs, so a few run at once."""
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str]:
+        name, build = item
         path = f"{out}/{name}"
         build().write.mode("overwrite").parquet(path)
-        listed.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(name).alias("tile"), "rows", F.lit(path).alias("path")))
+        return name, path
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = list(pool.map(write, tiles.items()))
+    listed = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(name).alias("tile"), "rows", F.lit(path).alias("path"))
+              for name, path in written]
     return reduce(DataFrame.unionByName, listed)
 
 
