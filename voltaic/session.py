@@ -15,14 +15,40 @@ from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "voltaic"
 
+# Settings for large clusters and inputs in the tens of terabytes.
+LARGE_SCALE_SETTINGS = {
+    # Start shuffles wide and let adaptive execution merge small partitions
+    # up to ~256 MB, so one setting serves both small and huge stages.
+    # A streaming query fixes its state partitions to this count when it
+    # first starts (one state store each), so sessions that run streams
+    # should pass ``shuffle_partitions`` sized to their cores instead.
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    # Split a join partition that is 5x the median and over 512 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    # Runtime broadcast only for sides measured under 64 MB after a shuffle.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    # Larger file splits: fewer, fuller scan tasks over big Parquet files.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming state in RocksDB on local disk, checkpointed incrementally,
+    # so large keyed state does not live on the executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "voltaic",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  large_scale: bool = False) -> SparkSession:
     """Create or reuse a session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and partition counts at run time and
-    splits skewed join partitions; the UI stays off for batch runs.
+    splits skewed join partitions; the UI stays off for batch runs.  With
+    ``large_scale`` the ``LARGE_SCALE_SETTINGS`` apply as well.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +61,8 @@ def build_session(master: str | None = None, app_name: str = "voltaic",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if large_scale:
+        conf.update(LARGE_SCALE_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
