@@ -53,7 +53,7 @@ def classify_and_route(questions: DataFrame, replies: DataFrame,
     """Label each question from its classifier reply and pick a route.
 
     The data route is taken when the label contains DATA anywhere (so
-    'NOT DATA' routes to data, as the classifier contract is a substring
+    'NOT DATA' routes to data, as the routing rule is a substring
     test) and the data path is configured.
     """
     cls = latest_replies(replies, "classify").select("question_id", "reply")
@@ -129,7 +129,7 @@ def _nonempty_rows(c: Column) -> Column:
 
 
 def resolve_answers(questions: DataFrame, replies: DataFrame) -> DataFrame:
-    """Pick each question's answer source and context by the notebook agent's order.
+    """Pick each question's answer source and context: service data first, else the model.
 
     With a usable text-to-SQL reply (answer text, rows or SQL) the answer
     is the summary of that context; otherwise the general model answer.

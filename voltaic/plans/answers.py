@@ -85,7 +85,7 @@ def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each question's answer source, context kind and answer (notebook order)."""
+    """Each question's answer source, context kind and answer (service data first, else model)."""
     return _resolved(spark, data_dir).drop("answer_ms")
 
 
