@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import as_double_ratio, round_to_double, valid_battery
+from voltaic.functions.lookup import bounded_broadcast
 
 def remainder_counts(spark, n: int = 1_000_000, m: int = 7) -> DataFrame:
     """The environment check's group-by: ``id * 2`` and ``id % m`` over a range, counted.
@@ -272,6 +273,38 @@ def daily_fleet_kpis(trips: DataFrame, fleet: DataFrame) -> DataFrame:
                  as_double_ratio(F.sum("e_both"), F.sum("d_both")).alias("kwh_per_km")))
 
 
+def trip_energy_outliers(trips: DataFrame, fleet: DataFrame, threshold: float = 3.5,
+                         accuracy: int = 10_000) -> DataFrame:
+    """Trips whose kWh/km lies far from their model's norm (robust z-score).
+
+    Per model: the median kWh/km and the median absolute deviation (MAD)
+    from it, both by ``percentile_approx`` (bounded memory per model, the
+    value at rank ceil(n/2)); a trip is an outlier when
+    ``0.6745 * |x - median| / MAD`` exceeds ``threshold``.  Copies of a trip
+    count once; trips without a usable ratio or a known model are left out,
+    and a model whose MAD is 0 has no score, so flags nothing.  The
+    per-model statistics are a small table, broadcast after a size check.
+    """
+    kwh = as_double_ratio("energy_kwh", "distance_km")
+    rated = (trips.dropDuplicates(["trip_id"])
+             .join(fleet.select("vehicle_id", "model"), "vehicle_id", "inner")
+             .filter(F.col("model").isNotNull())
+             .select("trip_id", "vehicle_id", "trip_date", "model", kwh.alias("kwh_per_km"))
+             .filter(F.col("kwh_per_km").isNotNull()))
+    medians = bounded_broadcast(rated.groupBy("model").agg(
+        F.percentile_approx("kwh_per_km", 0.5, accuracy).alias("model_median")))
+    deviations = rated.join(medians, "model").withColumn(
+        "abs_dev", F.abs(F.col("kwh_per_km") - F.col("model_median")))
+    mads = bounded_broadcast(deviations.groupBy("model").agg(
+        F.percentile_approx("abs_dev", 0.5, accuracy).alias("model_mad")))
+    score = F.try_divide(0.6745 * (F.col("kwh_per_km") - F.col("model_median")), F.col("model_mad"))
+    return (deviations.join(mads, "model")
+            .withColumn("robust_z", score)
+            .filter(F.abs("robust_z") > threshold)
+            .select("trip_id", "vehicle_id", "trip_date", "model", "kwh_per_km", "model_median",
+                    "model_mad", "robust_z"))
+
+
 def list_vehicles(fleet: DataFrame, ids: Sequence[str] | None = None) -> DataFrame:
     """Vehicles with model and year; with ``ids`` only those (exact match)."""
     out = fleet.select("vehicle_id", "model", "year")

@@ -316,6 +316,14 @@ FROM trips t JOIN fleet f ON t.vehicle_id = f.vehicle_id GROUP BY 1, 2
 """
 
 
+def trip_energy_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+    """Trips with unusual energy use for their model, for maintenance follow-up."""
+    return ops.trip_energy_outliers(
+        load(spark, data_dir, "trips", ["trip_id", "vehicle_id", "trip_date", "distance_km",
+                                        "energy_kwh"]),
+        load(spark, data_dir, "fleet", ["vehicle_id", "model"]), threshold)
+
+
 def list_vehicles(spark: SparkSession, data_dir: str,
                   ids: Sequence[str] | None = None) -> DataFrame:
     """Vehicles with model and year; all of them unless ``ids`` is given."""
