@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -71,8 +72,13 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same(spark_df, con, sql: str, ordered: bool = False) -> None:
-    """Rows of ``spark_df`` equal the SQL result, as multisets (or in order)."""
+_FINAL_ORDER = re.compile(r"ORDER BY[^()]*$", re.IGNORECASE)
+
+
+def assert_same(spark_df, con, sql: str, ordered: bool | None = None) -> None:
+    """Rows of ``spark_df`` equal the SQL result, in order when the SQL ends with ORDER BY."""
+    if ordered is None:
+        ordered = bool(_FINAL_ORDER.search(sql.strip()))
     columns = spark_df.columns
     got = rows_of([r.asDict() for r in spark_df.collect()], columns)
     ref = con.execute(sql)

@@ -78,7 +78,7 @@ DAILY_COST_SQL = f"""
 WITH {TYPED_LEDGER_CTE}
 SELECT CAST(ts AS DATE) AS date, CAST(round(sum(cost_usd), 6) AS DOUBLE) AS daily_cost,
        count(*) AS requests
-FROM typed GROUP BY 1 ORDER BY 1
+FROM typed GROUP BY 1 ORDER BY 1 NULLS FIRST
 """
 
 
