@@ -18,6 +18,7 @@ CASES = [
     (answers.build_traces, answers.BUILD_TRACES_SQL),
     (answers.answer_evaluation, answers.ANSWER_EVALUATION_SQL),
     (answers.scorer_pass_rates, answers.SCORER_PASS_RATES_SQL),
+    (answers.judge_agreement, answers.JUDGE_AGREEMENT_SQL),
     (answers.frequent_questions, answers.FREQUENT_QUESTIONS_SQL),
     (answers.session_activity, answers.SESSION_ACTIVITY_SQL),
 ]

@@ -236,6 +236,24 @@ def judge_answers(answers: DataFrame, judge_fn: "ModelFn", key: str = "question_
                          rationale.alias("rationale"), "error")
 
 
+def judge_agreement(evaluations: DataFrame) -> DataFrame:
+    """Per question: how its scorers voted and whether they agree.
+
+    ``agreement`` is 'all_pass' when every scorer passed the answer,
+    'all_fail' when every scorer failed it, and 'split' otherwise
+    (an unreadable verdict also splits).
+    """
+    counts = evaluations.groupBy("question_id").agg(
+        F.count(F.lit(1)).alias("scorers"),
+        F.count_if(F.col("passed")).alias("passed"),
+        F.count_if(F.col("verdict") == "no").alias("failed"),
+        F.count_if(F.col("verdict").isNull()).alias("unreadable"))
+    agreement = (F.when(F.col("passed") == F.col("scorers"), F.lit("all_pass"))
+                 .when(F.col("failed") == F.col("scorers"), F.lit("all_fail"))
+                 .otherwise(F.lit("split")))
+    return counts.withColumn("agreement", agreement)
+
+
 def scorer_pass_rates(evaluations: DataFrame) -> DataFrame:
     """Per scorer: readable verdicts, passes, unreadable verdicts and the pass rate."""
     return (evaluations.groupBy("scorer")

@@ -175,6 +175,23 @@ def judge_resolved_answers(spark: SparkSession, data_dir: str, judge_fn=offline_
     return ops.judge_answers(questions.join(resolved, "question_id", "left"), judge_fn)
 
 
+def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question: scorer votes and whether they agree (all pass, all fail, split)."""
+    return ops.judge_agreement(answer_evaluation(spark, data_dir))
+
+
+JUDGE_AGREEMENT_SQL = f"""
+WITH e AS ({ANSWER_EVALUATION_SQL}),
+c AS (SELECT question_id, count(*) AS scorers, count(*) FILTER (WHERE passed) AS passed,
+             count(*) FILTER (WHERE verdict = 'no') AS failed,
+             count(*) FILTER (WHERE verdict IS NULL) AS unreadable
+      FROM e GROUP BY question_id)
+SELECT *, CASE WHEN passed = scorers THEN 'all_pass' WHEN failed = scorers THEN 'all_fail'
+               ELSE 'split' END AS agreement
+FROM c
+"""
+
+
 def scorer_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass rate per scorer over all evaluated answers."""
     return ops.scorer_pass_rates(answer_evaluation(spark, data_dir))
