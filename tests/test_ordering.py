@@ -26,6 +26,7 @@ def test_numbered_matches_row_number(spark, piece_rows):
 
 
 def test_rate_limit_numbering_survives_a_burst_in_one_second(spark):
+    # A made-up user sending 250 requests within one second.
     when = "2025-01-01 12:00:00"
     rows = [(i, when, "burst.user") for i in range(250)]
     df = spark.createDataFrame(rows, "request_id bigint, request_time string, user_name string")

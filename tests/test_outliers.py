@@ -53,6 +53,7 @@ def test_an_injected_outlier_is_flagged(spark):
 
     from voltaic.operators import fleet as ops
 
+    # Trips made up for the test: 40 ordinary ones and one far off the norm.
     day = dt.date(2025, 1, 1)
     rows = [(i, "V1", day, Decimal("100.0"), Decimal(f"{18 + i % 5}.0")) for i in range(40)]
     rows.append((99, "V1", day, Decimal("10.0"), Decimal("9.0")))  # 0.9 kWh/km
