@@ -40,6 +40,7 @@ CASES = [
     (cost.assemble_responses, cost.ASSEMBLE_RESPONSES_SQL),
     (cost.price_calls, cost.PRICE_CALLS_SQL),
     (cost.route_tasks, cost.ROUTE_TASKS_SQL),
+    (cost.provider_failover_report, cost.PROVIDER_FAILOVER_REPORT_SQL),
     (cost.cost_ledger_log_calls, cost.COST_LEDGER_LOG_CALLS_SQL),
     (governance.row_filter_view, governance.ROW_FILTER_VIEW_SQL),
     (governance.column_mask_view, governance.COLUMN_MASK_VIEW_SQL),

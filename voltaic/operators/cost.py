@@ -164,6 +164,27 @@ def requests_from_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("request_id").agg(F.max("task").alias("task"))
 
 
+def failover_report(chunks: DataFrame, routes: DataFrame, prices: DataFrame,
+                    primary: str = "prov_a", fallback: str = "prov_b") -> DataFrame:
+    """Per request day, route set and task: requests served by their route or by a fallback.
+
+    A request's day is the UTC date of its first chunk.  The routing
+    decision is ``route_tasks``'; the report counts each reason, so a rise
+    in ``to_primary`` or ``to_fallback`` shows listed providers being
+    unavailable.
+    """
+    requests = chunks.groupBy("request_id").agg(
+        F.max("task").alias("task"), F.to_date(F.min("received_at")).alias("day"))
+    decided = route_tasks(requests.select("request_id", "task"), routes, prices, primary,
+                          fallback).join(requests.select("request_id", "day"), "request_id")
+    reason = F.col("reason")
+    return (decided.groupBy("day", "route_set", "task")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_if(reason == "route").alias("routed"),
+                 F.count_if(reason == "primary").alias("to_primary"),
+                 F.count_if(reason == "fallback").alias("to_fallback")))
+
+
 # ---------------------------------------------------------- ledger reports
 
 def _strategy(task: Column) -> Column:

@@ -288,6 +288,27 @@ FROM k LEFT JOIN pick p ON k.route_set = p.route_set AND k.task_type = p.task
 """
 
 
+def provider_failover_report(spark: SparkSession, data_dir: str, primary: str = "prov_a",
+                             fallback: str = "prov_b") -> DataFrame:
+    """Per day, route set and task: requests routed as listed or falling back."""
+    return ops.failover_report(load(spark, data_dir, "response_chunks",
+                                    ["request_id", "task", "received_at"]),
+                               load(spark, data_dir, "task_routes"),
+                               load(spark, data_dir, "price_list"), primary, fallback)
+
+
+PROVIDER_FAILOVER_REPORT_SQL = f"""
+WITH r AS ({ROUTE_TASKS_SQL}),
+d AS (SELECT request_id, CAST(min(received_at AT TIME ZONE 'UTC') AS DATE) AS day
+      FROM response_chunks GROUP BY 1)
+SELECT d.day, r.route_set, r.task, count(*) AS requests,
+       count(*) FILTER (WHERE r.reason = 'route') AS routed,
+       count(*) FILTER (WHERE r.reason = 'primary') AS to_primary,
+       count(*) FILTER (WHERE r.reason = 'fallback') AS to_fallback
+FROM r JOIN d ON r.request_id = d.request_id GROUP BY 1, 2, 3
+"""
+
+
 def cost_ledger_log_calls(spark: SparkSession, data_dir: str,
                           ledger_path: str | None = None) -> DataFrame:
     """Price streamed responses and append them to a CSV cost ledger.
