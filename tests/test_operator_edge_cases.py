@@ -237,6 +237,19 @@ def test_import_ledger_creates_once(spark, scratch):
     assert replaced and table.count() == 2
 
 
+def test_profile_with_comments_and_tags_and_row_count(spark):
+    df = telemetry(spark, [reading("A", 10.0), reading("A", 10.0), reading("B", None, location=None)])
+    got = {r["column_name"]: r for r in quality.profile(
+        df, comments={"battery_pct": "State of charge, percent"},
+        tags=gov.DEFAULT_TELEMETRY_TAGS.columns).collect()}
+    assert got["battery_pct"]["comment"] == "State of charge, percent"
+    assert (got["battery_pct"]["null_count"], got["battery_pct"]["distinct_count"]) == (1, 1)
+    assert (got["log_id"]["distinct_count"], got["log_id"]["tags"]) == (2, None)
+    assert got["location"]["tags"] == "pii=address" and got["location"]["min_value"] == "東京"
+    assert [r["position"] for r in sorted(got.values(), key=lambda r: r["position"])] == list(range(1, 9))
+    assert quality.row_count(df).collect()[0]["cnt"] == 3
+
+
 def test_user_slug(spark):
     from voltaic.functions.columns import user_slug
 

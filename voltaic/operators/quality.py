@@ -78,9 +78,18 @@ def split_non_null(df: DataFrame, schema: StructType) -> tuple[DataFrame, DataFr
     return loaded, quarantined
 
 
-def profile(df: DataFrame, comments: Mapping[str, str] | None = None) -> DataFrame:
+def row_count(df: DataFrame) -> DataFrame:
+    """One row, ``cnt``: the number of rows (repeated rows counted each time)."""
+    return df.agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def profile(df: DataFrame, comments: Mapping[str, str] | None = None,
+            tags: Mapping[str, Mapping[str, str]] | None = None) -> DataFrame:
     """Data dictionary with statistics, one row per column.
 
+    With ``tags`` (column -> key -> value) a ``tags`` column lists each
+    column's tags as ``key=value`` text, sorted; columns without tags get null.
+
     Each column gets its own aggregate with a single exact distinct count,
     which Spark plans as a partial aggregation keyed by the column's value
     (repeated values collapse before the shuffle) and reads only that
@@ -92,6 +101,11 @@ def profile(df: DataFrame, comments: Mapping[str, str] | None = None) -> DataFra
     rows = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
+        extra = []
+        if tags is not None:
+            kv = tags.get(f.name)
+            text = ", ".join(f"{k}={v}" for k, v in sorted(kv.items())) if kv else None
+            extra = [F.lit(text).cast("string").alias("tags")]
         rows.append(df.select(c).agg(
             F.count_if(c.isNull()).alias("null_count"),
             F.count_distinct(c).alias("distinct_count"),
@@ -100,7 +114,7 @@ def profile(df: DataFrame, comments: Mapping[str, str] | None = None) -> DataFra
             .select(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"),
                     F.lit(f.dataType.simpleString()).alias("data_type"),
                     F.lit(comments.get(f.name)).cast("string").alias("comment"),
-                    "null_count", "distinct_count", "min_value", "max_value"))
+                    "null_count", "distinct_count", "min_value", "max_value", *extra))
     return reduce(DataFrame.unionByName, rows)
 
 

@@ -149,7 +149,7 @@ COLUMN_PROFILE_SQL = _profile_sql()
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every project table, as the load checks print them."""
-    counts = [load(spark, data_dir, name, []).agg(F.count(F.lit(1)).alias("cnt"))
+    counts = [quality.row_count(load(spark, data_dir, name))
               .select(F.lit(name).alias("table_name"), "cnt") for name in PROJECT_TABLES]
     return reduce(DataFrame.unionByName, counts)
 
