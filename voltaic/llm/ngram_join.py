@@ -11,7 +11,7 @@ within a group of thousands of near copies.  The join works in steps:
    most typical one of them and join its group when they link.  Several
    rounds with other hash orders leave few groups.  A group is connected.
 4. The token-group matrix holds the union of shingles of each group.  A set can only link
-   into a group whose union holds 80 % of the set.  Its rarest shingles find the groups, the
+   into a group whose union holds enough of the set.  Its rarest shingles find the groups, the
    matrix bounds the overlap, and only groups that reach the bound are opened
    to compare their members, by exact overlap.
 5. Links give connected components.
@@ -40,7 +40,7 @@ PERCENT = 80
 # Hashes that stand for a set in the first screening.
 SAMPLE = 64
 # Rounds of grouping, each with another order of hashes.
-ROUNDS = 4
+ROUNDS = 3
 # Chance of missing a pair that links barely; the hashes themselves are no surer.
 MISS = 1e-10
 
@@ -107,10 +107,13 @@ def _grouped(sets: DataFrame, folder: str) -> list[DataFrame]:
         typical = (keyed.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("b"),
                                             F.count("*").alias("n")).where("n > 1").drop("n"))
         pairs = keyed.join(typical, "key").where("set_id != b").select(F.col("set_id").alias("a"), "b")
-        links = stored(
-            pairs.join(sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("of_a")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("of_b")), "b")
-            .where(_links("of_a", "of_b")).select("a", "b"), folder, f"round{r}")
+        pairs = stored(pairs, folder, f"pairs{r}")
+        # The short list of pairs goes to the token sets, not the other way round.
+        of_a = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("of_a")).join(
+            bounded_broadcast(pairs), "a")
+        of_b = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("of_b")).join(
+            bounded_broadcast(pairs.select("b").distinct()), "b")
+        links = stored(of_a.join(of_b, "b").where(_links("of_a", "of_b")).select("a", "b"), folder, f"round{r}")
         found.append(links)
         left = left.join(links.select(F.col("a").alias("set_id")), "set_id", "left_anti")
     return found
@@ -124,37 +127,44 @@ def _across(sets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
     union = tokens.select("token", "group").distinct()
     spread = union.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
     matrix = stored(union.join(spread, "token"), folder, "matrix")
-    sizes = groups.groupBy(F.col("component").alias("group")).agg(F.count("*").alias("members"))
 
-    # Members that may link out of their group, with the shingles they share, rarest first.
-    size = F.size("tokens")
-    need = F.ceil(size * PERCENT / 100).cast("int")
+    # Members that may link out of their group, with the shingles they share, rarest first.  An
+    # overlap is at most ``held``, so no partner is larger than ``reach``.
+    size, held = F.size("tokens"), F.size("shared")
     shared = (tokens.join(spread, "token").groupBy("set_id")
               .agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("shared")))
+    reach = F.floor(held * (100 + PERCENT) / PERCENT) - size
     open_sets = stored(
-        sets.join(shared, "set_id").where(F.size("shared") >= need)
-        .join(sizes, "group", "left")
-        .select("set_id", "group", F.coalesce("members", F.lit(1)).alias("members"), "tokens",
-                size.alias("size"), need.alias("need"), F.col("shared.token").alias("shared")), folder, "open")
-    # The smaller group asks the larger one, so a large group's members don't ask all small ones.
-    rank = F.struct("members", "group")
-    ask = open_sets.select("set_id", "group", rank.alias("rank"), "need", "shared", F.explode(
+        sets.join(shared, "set_id").where(held * 100 >= size * PERCENT)
+        .select("set_id", "group", "tokens", size.alias("size"), reach.alias("reach"),
+                F.col("shared.token").alias("shared")), folder, "open")
+    # The smaller set of a pair asks.  It shares 2p / (1 + p) of itself with a set that isn't smaller, so one of
+    # its rarest shingles beyond that share is in the partner's group.
+    need = F.ceil(F.col("size") * 2 * PERCENT / (100 + PERCENT)).cast("int")
+    asking = open_sets.where("reach >= size").withColumn("need", need)
+    ask = asking.select("set_id", "group", "size", "reach", F.explode(
         F.slice("shared", F.lit(1), F.size("shared") - F.col("need") + 1)).alias("token"))
+    bounds = open_sets.groupBy(F.col("group").alias("other")).agg(
+        F.max("size").alias("largest"), F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
     of = matrix.select("token", F.col("group").alias("other"))
-    ranks = open_sets.select(F.col("group").alias("other"), rank.alias("other_rank")).distinct()
-    asked = (ask.select("set_id", "token", "rank").join(of, "token").select("set_id", "other", "rank").distinct()
-             .join(ranks, "other").where("rank < other_rank").select("set_id", "other"))
-    bounded = (asked.join(open_sets.select("set_id", "need", "shared"), "set_id")
-               .select("set_id", "other", "need", F.explode("shared").alias("token"))
-               .join(of, ["token", "other"]).groupBy("set_id", "other")
-               .agg(F.count("*").alias("held"), F.first("need").alias("need")).where("held >= need"))
-    bounded = stored(bounded.select("set_id", "other"), folder, "bounded")
+    fits = ((F.col("group") != F.col("other")) & (F.col("size") <= F.col("largest"))
+            & (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("furthest")))
+    bounded_of = of.join(bounds, "other").withColumnRenamed("token", "held_token")
+    asked = ask.join(bounded_of, (F.col("token") == F.col("held_token")) & fits).select("set_id", "other").distinct()
+    bounded = stored(
+        asked.join(asking.select("set_id", "need", "shared"), "set_id")
+        .select("set_id", "other", "need", F.explode("shared").alias("token"))
+        .join(of, ["token", "other"]).groupBy("set_id", "other")
+        .agg(F.count("*").alias("held"), F.first("need").alias("need")).where("held >= need")
+        .select("set_id", "other"), folder, "bounded")
     members = open_sets.select(F.col("group").alias("other"), F.col("set_id").alias("b"),
-                               F.col("tokens").alias("of_b"), F.col("size").alias("size_b"))
-    asking = open_sets.select("set_id", F.col("tokens").alias("of_a"), F.col("size").alias("size_a"))
-    sizes_fit = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * PERCENT
-    return (bounded.join(asking, "set_id").join(members, "other")
-            .where(sizes_fit).where(_links("of_a", "of_b")).select(F.col("set_id").alias("a"), "b"))
+                               F.col("tokens").alias("of_b"), F.col("size").alias("size_b"),
+                               F.col("reach").alias("reach_b"))
+    queries = asking.select("set_id", F.col("tokens").alias("of_a"), F.col("size").alias("size_a"),
+                            F.col("reach").alias("reach_a"))
+    return (bounded.join(queries, "set_id").join(members, "other")
+            .where("size_b between size_a and reach_a and size_a <= reach_b")
+            .where(_links("of_a", "of_b")).select(F.col("set_id").alias("a"), "b"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
