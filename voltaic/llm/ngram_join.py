@@ -39,8 +39,10 @@ WIDTH = 5
 PERCENT = 80
 # Hashes that stand for a set in the first screening.
 SAMPLE = 64
-# Rounds of grouping, each with another order of hashes.
-ROUNDS = 3
+# Orders of hashes that sets are grouped by.
+ROUNDS = 4
+# Pairs of ids that are broadcast at most (16 MB); beyond that the join shuffles.
+MAX_PAIRS = 1_000_000
 # Chance of missing a pair that links barely; the hashes themselves are no surer.
 MISS = 1e-10
 
@@ -99,24 +101,23 @@ def _screened(sets: DataFrame, folder: str) -> DataFrame:
                   .where("shared >= need").select("set_id", "doc_id", "text_key", "weight"), folder, "screened")
 
 
-def _grouped(sets: DataFrame, folder: str) -> list[DataFrame]:
-    """Links ``a, b`` from members to the typical set of their group, one table per round."""
-    found, left = [], sets.select("set_id", "weight", "keys")
-    for r in range(ROUNDS):
-        keyed = left.select("set_id", "weight", F.get("keys", F.lit(r)).alias("key"))
-        typical = (keyed.groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("b"),
-                                            F.count("*").alias("n")).where("n > 1").drop("n"))
-        pairs = keyed.join(typical, "key").where("set_id != b").select(F.col("set_id").alias("a"), "b")
-        pairs = stored(pairs, folder, f"pairs{r}")
-        # The short list of pairs goes to the token sets, not the other way round.
-        of_a = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("of_a")).join(
-            bounded_broadcast(pairs), "a")
-        of_b = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("of_b")).join(
-            bounded_broadcast(pairs.select("b").distinct()), "b")
-        links = stored(of_a.join(of_b, "b").where(_links("of_a", "of_b")).select("a", "b"), folder, f"round{r}")
-        found.append(links)
-        left = left.join(links.select(F.col("a").alias("set_id")), "set_id", "left_anti")
-    return found
+def _grouped(sets: DataFrame, folder: str) -> DataFrame:
+    """Links ``a, b`` from sets to the most typical set among those with the same minimum hash.
+
+    Every set takes part in each of the ``ROUNDS`` orders of hashes, so two groups merge as soon as a
+    member of one links to the typical set of the other.
+    """
+    keyed = sets.select("set_id", "weight", F.posexplode("keys").alias("order", "key"))
+    typical = (keyed.groupBy("order", "key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("b"),
+                                                 F.count("*").alias("n")).where("n > 1").drop("n"))
+    pairs = stored(keyed.join(typical, ["order", "key"]).where("set_id != b")
+                   .select(F.col("set_id").alias("a"), "b").distinct(), folder, "pairs")
+    # The short list of pairs goes to the token sets, not the other way round.
+    of_a = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("of_a")).join(
+        bounded_broadcast(pairs, MAX_PAIRS), "a")
+    of_b = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("of_b")).join(
+        bounded_broadcast(pairs.select("b").distinct(), MAX_PAIRS), "b")
+    return stored(of_a.join(of_b, "b").where(_links("of_a", "of_b")).select("a", "b"), folder, "typical")
 
 
 def _across(sets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
@@ -145,18 +146,21 @@ def _across(sets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
     ask = asking.select("set_id", "group", "size", "reach", F.explode(
         F.slice("shared", F.lit(1), F.size("shared") - F.col("need") + 1)).alias("token"))
     bounds = open_sets.groupBy(F.col("group").alias("other")).agg(
-        F.max("size").alias("largest"), F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
+        F.max("size").alias("largest"), F.min("size").alias("smallest"), F.max("reach").alias("furthest"), F.count("*").alias("members"))
     of = matrix.select("token", F.col("group").alias("other"))
     fits = ((F.col("group") != F.col("other")) & (F.col("size") <= F.col("largest"))
             & (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("furthest")))
     bounded_of = of.join(bounds, "other").withColumnRenamed("token", "held_token")
-    asked = ask.join(bounded_of, (F.col("token") == F.col("held_token")) & fits).select("set_id", "other").distinct()
+    asked = ask.join(bounded_of, (F.col("token") == F.col("held_token")) & fits).select("set_id", "other", "members").distinct()
+    asked = stored(asked, folder, "asked")
+    # For a group with one open member the comparison itself is the bound.
+    lone = asked.where("members = 1").select("set_id", "other")
     bounded = stored(
-        asked.join(asking.select("set_id", "need", "shared"), "set_id")
+        asked.where("members > 1").select("set_id", "other").join(asking.select("set_id", "need", "shared"), "set_id")
         .select("set_id", "other", "need", F.explode("shared").alias("token"))
         .join(of, ["token", "other"]).groupBy("set_id", "other")
         .agg(F.count("*").alias("held"), F.first("need").alias("need")).where("held >= need")
-        .select("set_id", "other"), folder, "bounded")
+        .select("set_id", "other").unionByName(lone), folder, "bounded")
     members = open_sets.select(F.col("group").alias("other"), F.col("set_id").alias("b"),
                                F.col("tokens").alias("of_b"), F.col("size").alias("size_b"),
                                F.col("reach").alias("reach_b"))
@@ -193,11 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .mapInArrow(_token_sets, "set_id bigint, tokens array<bigint>, keys array<bigint>")
               .groupBy("set_id").agg(F.first("tokens").alias("tokens"), F.first("keys").alias("keys")))
     tokens = stored(tokens.join(screened.select("set_id", "weight"), "set_id"), folder, "tokens")
-    links = _grouped(tokens, folder)
-    within = links[0]
-    for more in links[1:]:
-        within = within.unionByName(more)
-    groups = connected_components(within, f"{folder}/groups")
+    groups = connected_components(_grouped(tokens, folder), f"{folder}/groups")
     across = stored(_across(tokens.select("set_id", "tokens"), groups, folder), folder, "across")
     joined = connected_components(
         groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(across),

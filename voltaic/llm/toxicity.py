@@ -54,15 +54,17 @@ def _evidence(text: str | None, chosen: np.ndarray) -> tuple[np.ndarray, np.ndar
     """Distinct (sentence, feature) pairs of a text, and its bytes.
 
     ``chosen`` gives each feature's number, or -1 for those that don't count.  A piece
-    belongs to the sentence that its last byte stands in.
+    may begin with the mark that ends the sentence before it; others that cross a mark are left out.
     """
     data = np.frombuffer(f" {text or ''} ".encode(), np.uint8)
     number = chosen[_features(data)]
     at = np.flatnonzero(number >= 0)
     if not len(at):
         return at, at, data
-    sentence = np.searchsorted(np.flatnonzero(_ENDS[data]), at + PIECE - 1)
-    pairs = np.unique(sentence * len(chosen) + number[at])
+    ends = np.flatnonzero(_ENDS[data])
+    sentence = np.searchsorted(ends, at + PIECE - 1)
+    whole = sentence == np.searchsorted(ends, at + 1)
+    pairs = np.unique(sentence[whole] * len(chosen) + number[at[whole]])
     return pairs // len(chosen), pairs % len(chosen), data
 
 
