@@ -170,7 +170,7 @@ GUARD_PATTERNS = {
     "phone": r"0\d{1,4}-\d{1,4}-\d{4}",
     "card": r"\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}",
     "api_key": r"sk-[A-Za-z0-9-]{8,}",
-    "password": r"(?i)password is ",
+    "password": r"(?i:password) is ",
     "blocked": r"(?i)(ignore previous instructions|system prompt)",
 }
 # Redaction order: each pass works on the previous pass's result.

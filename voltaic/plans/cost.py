@@ -16,14 +16,14 @@ log = logging.getLogger(__name__)
 
 # DuckDB typed view of the text ledger, mirroring ``typed_ledger``.
 TYPED_LEDGER_CTE = rf"""typed AS (
-  SELECT CASE WHEN regexp_full_match(ts, '{ledger_io.TS_SHAPE[1:-1]}')
+  SELECT CASE WHEN regexp_full_match(ts, '{ledger_io.TS_SHAPE[1:-2]}')
               THEN TRY_CAST(ts AS TIMESTAMP) END AS ts,
          task, provider, model,
-         CASE WHEN regexp_full_match(in_tok, '{ledger_io.INT_SHAPE[1:-1]}')
+         CASE WHEN regexp_full_match(in_tok, '{ledger_io.INT_SHAPE[1:-2]}')
               THEN TRY_CAST(in_tok AS BIGINT) END AS in_tok,
-         CASE WHEN regexp_full_match(out_tok, '{ledger_io.INT_SHAPE[1:-1]}')
+         CASE WHEN regexp_full_match(out_tok, '{ledger_io.INT_SHAPE[1:-2]}')
               THEN TRY_CAST(out_tok AS BIGINT) END AS out_tok,
-         CASE WHEN regexp_full_match(cost_usd, '{ledger_io.DECIMAL_SHAPE[1:-1]}')
+         CASE WHEN regexp_full_match(cost_usd, '{ledger_io.DECIMAL_SHAPE[1:-2]}')
               THEN TRY_CAST(cost_usd AS DECIMAL(18,6)) END AS cost_usd
   FROM cost_ledger)"""
 
@@ -162,7 +162,7 @@ def unified_costs(spark: SparkSession, data_dir: str,
 
 UNIFIED_COSTS_SQL = rf"""
 SELECT 'external' AS source, provider, TRY_CAST(cost_usd AS DOUBLE) AS cost,
-       CASE WHEN regexp_full_match(ts, '{ledger_io.TS_SHAPE[1:-1]}')
+       CASE WHEN regexp_full_match(ts, '{ledger_io.TS_SHAPE[1:-2]}')
             THEN TRY_CAST(ts AS TIMESTAMP) END AS ts
 FROM cost_ledger
 UNION ALL
@@ -185,7 +185,7 @@ def _schema_check_sql() -> str:
             typ, "DECIMAL(18,6)")
         bad = f"TRY_CAST({name} AS {duck_type}) IS NULL"
         if shape:
-            bad = f"(NOT regexp_full_match({name}, '{shape[1:-1]}') OR {bad})"
+            bad = f"(NOT regexp_full_match({name}, '{shape[1:-2]}') OR {bad})"
         nulls = f"count(*) FILTER (WHERE {name} IS NULL)" if required else "CAST(0 AS BIGINT)"
         parts.append(
             f"SELECT {i + 1} AS position, '{name}' AS column_name, '{typ}' AS target_type, "

@@ -18,9 +18,9 @@ LEDGER_TEXT_SCHEMA = StructType([StructField(c, StringType()) for c in LEDGER_FI
 
 # Accepted text shapes: ISO time with an optional fraction of up to six
 # digits, integers with an optional minus, decimals with up to six places.
-TS_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-INT_SHAPE = r"^-?\d+$"
-DECIMAL_SHAPE = r"^-?\d+(\.\d{1,6})?$"
+TS_SHAPE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+INT_SHAPE = r"^-?\d+\z"
+DECIMAL_SHAPE = r"^-?\d+(\.\d{1,6})?\z"
 
 COST_TYPE = "decimal(18,6)"
 

@@ -61,18 +61,24 @@ def stream_table(spark: SparkSession, data_dir: str, name: str,
                  schema: StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of newly arriving files."""
-    return stream_path(spark, table_path(data_dir, name), schema, max_files_per_trigger)
+    path = table_path(data_dir, name)
+    return stream_path(spark, _exact_glob(path), schema or spark.read.parquet(path).schema,
+                       max_files_per_trigger)
 
 
 def stream_path(spark: SparkSession, path: str, schema: StructType | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a Parquet dataset as a stream; the schema comes from its footers."""
+    """Read a folder of Parquet files (or a glob) as a stream; the schema comes from its footers.
+
+    A folder that another stream writes is read by that stream's commit log, so files of
+    an unfinished batch don't count; a glob would bypass the log.
+    """
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_exact_glob(path))
+    return reader.parquet(path)
 
 
 def from_records(spark: SparkSession, rows: Iterable, schema: StructType | str | None = None) -> DataFrame:
