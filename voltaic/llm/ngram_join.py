@@ -138,32 +138,37 @@ def _across(sets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
         sets.join(shared, "set_id").where(held * 100 >= size * PERCENT)
         .select("set_id", "group", "tokens", size.alias("size"), reach.alias("reach"),
                 F.col("shared.token").alias("shared")), folder, "open")
-    # The smaller set of a pair asks.  It shares 2p / (1 + p) of itself with a set that isn't smaller, so one of
-    # its rarest shingles beyond that share is in the partner's group.
-    need = F.ceil(F.col("size") * 2 * PERCENT / (100 + PERCENT)).cast("int")
-    asking = open_sets.where("reach >= size").withColumn("need", need)
-    ask = asking.select("set_id", "group", "size", "reach", F.explode(
-        F.slice("shared", F.lit(1), F.size("shared") - F.col("need") + 1)).alias("token"))
-    bounds = open_sets.groupBy(F.col("group").alias("other")).agg(
-        F.max("size").alias("largest"), F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
+    # Of two groups, the one with fewer members asks, so the many members of a large group don't each ask about every
+    # set near it.  A partner has at least ``PERCENT`` of a set's shingles, and so one of the rarest beyond that share.
+    groups = open_sets.groupBy("group").agg(
+        F.count("*").alias("members"), F.max("size").alias("largest"), F.min("size").alias("smallest"),
+        F.max("reach").alias("furthest"))
+    least = F.ceil(F.col("size") * PERCENT / 100).cast("int")
+    ask = open_sets.select("set_id", "group", "size", "reach", F.explode(
+        F.slice("shared", F.lit(1), F.size("shared") - least + 1)).alias("token")).join(
+        groups.select("group", "members"), "group")
     of = matrix.select("token", F.col("group").alias("other"))
-    fits = ((F.col("group") != F.col("other")) & (F.col("size") <= F.col("largest"))
+    held_by = of.join(groups.select(F.col("group").alias("other"), F.col("members").alias("others"),
+                                    "largest", "smallest", "furthest"), "other")
+    fits = ((F.struct("members", "group") < F.struct("others", "other"))
+            & (F.col("size") * PERCENT <= F.col("largest") * 100)
             & (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("furthest")))
-    bounded_of = of.join(bounds, "other").withColumnRenamed("token", "held_token")
-    asked = ask.join(bounded_of, (F.col("token") == F.col("held_token")) & fits).select("set_id", "other").distinct()
+    # Linked sets share this much, whichever member of the other group it is.
+    need = F.ceil((F.col("size") + F.greatest(F.col("smallest"), F.ceil(F.col("size") * PERCENT / 100)))
+                  * PERCENT / (100 + PERCENT))
+    asked = ask.join(held_by, "token").where(fits).select("set_id", "other", need.alias("need")).distinct()
     bounded = stored(
-        asked.join(asking.select("set_id", "need", "shared"), "set_id")
+        asked.join(open_sets.select("set_id", "shared"), "set_id")
         .select("set_id", "other", "need", F.explode("shared").alias("token"))
-        .join(of, ["token", "other"]).groupBy("set_id", "other")
-        .agg(F.count("*").alias("held"), F.first("need").alias("need")).where("held >= need")
-        .select("set_id", "other"), folder, "bounded")
+        .join(of, ["token", "other"]).groupBy("set_id", "other", "need")
+        .agg(F.count("*").alias("held")).where("held >= need").select("set_id", "other"), folder, "bounded")
     members = open_sets.select(F.col("group").alias("other"), F.col("set_id").alias("b"),
                                F.col("tokens").alias("of_b"), F.col("size").alias("size_b"),
                                F.col("reach").alias("reach_b"))
-    queries = asking.select("set_id", F.col("tokens").alias("of_a"), F.col("size").alias("size_a"),
-                            F.col("reach").alias("reach_a"))
+    queries = open_sets.select("set_id", F.col("tokens").alias("of_a"), F.col("size").alias("size_a"),
+                               F.col("reach").alias("reach_a"))
     return (bounded.join(queries, "set_id").join(members, "other")
-            .where("size_b between size_a and reach_a and size_a <= reach_b")
+            .where("size_b <= reach_a and size_a <= reach_b")
             .where(_links("of_a", "of_b")).select(F.col("set_id").alias("a"), "b"))
 
 
