@@ -7,6 +7,7 @@ import json
 import pytest
 
 from voltaic.plans import answers
+from voltaic.plans.common import ADMIN
 
 from oracle import assert_same, duckdb_for
 
@@ -102,3 +103,40 @@ def test_compare_providers_fans_out_to_available_providers(spark, sf_tiny):
     prompts = answers.load(spark, sf_tiny, "gateway_usage").select("prompt").distinct().count()
     offers = answers.load(spark, sf_tiny, "price_list").filter("available").count()
     assert out.count() == prompts * offers
+
+
+def test_each_provider_gets_its_own_calls(spark, sf_tiny):
+    def named_error(prompts, max_tokens, system, provider, model):
+        raise RuntimeError(f"{provider}/{model}" + "." * 300)
+
+    rows = answers.compare_providers(spark, sf_tiny, named_error).select("provider", "model", "error").distinct().collect()
+    assert len(rows) > 1
+    assert all(r["error"] == f"{r['provider']}/{r['model']}" + "." * 300 for r in rows)
+
+
+def test_generated_sql_reads_only_governed_views(spark, sf_tiny, tmp_path):
+    path = f"{sf_tiny}/telemetry.parquet"
+    spark.range(3).write.saveAsTable("beside_the_views", path=str(tmp_path / "beside"))
+    barred = [f"SELECT * FROM parquet.`{path}`", "SELECT * FROM beside_the_views",
+              "SELECT * FROM default.beside_the_views", "SELECT (SELECT max(id) FROM default.beside_the_views)",
+              "WITH t AS (SELECT * FROM default.beside_the_views) SELECT * FROM t",
+              "SELECT * FROM IDENTIFIER('default.' || 'beside_the_views')",
+              "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')",
+              "SELECT `try_reflect`('java.lang.System', 'getProperty', 'user.dir')"]
+    seen = "WITH t AS (SELECT location FROM telemetry) SELECT count(DISTINCT location) FROM t"
+    statements = spark.createDataFrame([(s,) for s in [*barred, seen]], "sql string")
+
+    def run(who):
+        folder = answers.new_run_path(spark, "statements")
+        return answers.ops.run_statements(statements, answers.governed_views(spark, sf_tiny, who), folder)
+
+    try:
+        # Both are set up before either is read.
+        analyst, admin = run(answers.ANALYST), run(ADMIN)
+        found = {r["sql"]: r for r in analyst.collect()}
+        assert all(found[s]["error"] and found[s]["rows"] is None for s in barred)
+        of_admin = next(r for r in admin.collect() if r["sql"] == seen)
+        assert int(found[seen]["rows"][0][0]) < int(of_admin["rows"][0][0])
+        assert not spark.catalog.tableExists("telemetry")
+    finally:
+        spark.sql("DROP TABLE beside_the_views")

@@ -11,11 +11,13 @@ Arrow batches in ``mapInPandas``.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -26,7 +28,6 @@ DATA_ROUTE, GENERAL_ROUTE = "data", "general"
 # Scorers of the answer evaluation, each a named set of guidelines.
 SCORERS = ("relevance_to_query", "safety", "transparency")
 CODE_FENCE = "```"
-ERROR_TEXT_LIMIT = 200
 
 
 def strip_ws(c: Column | str) -> Column:
@@ -308,44 +309,66 @@ STATEMENT_RESULT_SCHEMA = StructType([
 ])
 
 
-def run_statements(statements: DataFrame, views: dict[str, DataFrame], limit: int = 10,
-                   max_statements: int = 10_000, parallel: int = 8) -> DataFrame:
+# Functions that call any JVM method, and the clause that builds names at run time.
+BARRED_WORDS = re.compile(r"\b(reflect|java_method|try_reflect|identifier)\b", re.IGNORECASE)
+# Statements whose results are held on the driver before they are written.
+STATEMENT_BATCH = 1000
+
+
+def _barred(session: SparkSession, text: str, views: Collection[str]) -> str | None:
+    """Why ``text`` may not run, or None: it may only read ``views``."""
+    if word := BARRED_WORDS.search(text):
+        return f"{word[0]} is not allowed"
+    plan = session._jsparkSession.sessionState().sqlParser().parsePlan(text).toString()
+    for name in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan):
+        # Other plain names are those of WITH clauses, unless the catalog has such a table.
+        if name.lower() not in views and ("," in name or "." in name or session.catalog.tableExists(name)):
+            return f"{name.replace(', ', '.')} is not a governed view"
+    return None
+
+
+def run_statements(statements: DataFrame, views: dict[str, DataFrame], folder: str, limit: int = 10,
+                   parallel: int = 8) -> DataFrame:
     """Run each distinct accepted SELECT on the given views; keep up to ``limit`` rows.
 
-    Generated SQL can only be planned by the session, so each distinct text
-    is submitted once from the driver as its own Spark job; only its first
-    ``limit`` rows (cast to text) come back.  A statement that fails, or
-    returns no rows, gets an error and no rows.  ``views`` are registered
-    as temporary views under their names first, so statements see only the
-    governed data.  More than ``max_statements`` distinct texts is an error
-    rather than an unbounded driver loop.
+    ``views`` must come from a session of their own (``spark.newSession()``): they are registered
+    there, so runs for different principals never see each other's.  A
+    statement that reads a file or another table, or names one of ``BARRED_WORDS``, gets an error and no rows,
+    like one that fails.
+
+    Generated SQL can only be planned by the session, so each distinct text is submitted once from the driver
+    as its own Spark job.  Its rows, cast to text, are written to the new
+    shared ``folder`` batch by batch.
     """
     spark = statements.sparkSession
+    session = next(iter(views.values())).sparkSession
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    distinct = statements.filter(F.col("sql").isNotNull()).select("sql").distinct()
-    texts = [r["sql"] for r in distinct.limit(max_statements + 1).collect()]
-    if len(texts) > max_statements:
-        raise ValueError(f"more than {max_statements} distinct statements to run")
+    names = {name.lower() for name in views}
 
-    def run(text: str) -> tuple:
+    def run(text: str):
         try:
-            df = spark.sql(text)
-            names = df.columns
-            renamed = df.toDF(*[f"c{i}" for i in range(len(names))])
-            rows = [list(r) for r in renamed.select(
-                *[F.col(c).cast("string") for c in renamed.columns]).limit(limit).collect()]
-            return text, names, rows, None if rows else "no rows"
-        except Exception as exc:  # a failing statement is a per-row result
-            first_line = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
-            return text, None, None, first_line[:ERROR_TEXT_LIMIT]
-
+            if reason := _barred(session, text, names):
+                return text, None, None, reason
+            out = session.sql(text)
+            cols = out.columns
+            # Positions, not names: generated SQL may repeat a column name.
+            named = out.toDF(*[f"c{i}" for i in range(len(cols))])
+            rows = named.select([F.col(c).cast("string") for c in named.columns]).limit(limit).collect()
+            return text, cols, [list(r) for r in rows], None if rows else "no rows"
+        except Exception as exc:  # a bad statement is a result, not a failure of the job
+            return text, None, None, str(exc).strip() or type(exc).__name__
+
+    spark.createDataFrame([], STATEMENT_RESULT_SCHEMA).write.parquet(folder)
+    texts = (r["sql"] for r in statements.where("sql is not null").select("sql").distinct().toLocalIterator())
     # Each statement is a small independent job; submitting them from a few
     # threads lets the scheduler overlap them.
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        results = list(pool.map(run, texts))
-    outcome = spark.createDataFrame(results, STATEMENT_RESULT_SCHEMA)
-    return statements.join(outcome, "sql", "left")
+        while batch := list(islice(texts, STATEMENT_BATCH)):
+            (spark.createDataFrame(list(pool.map(run, batch)), STATEMENT_RESULT_SCHEMA)
+             .write.mode("append").parquet(folder))
+    return statements.join(spark.read.schema(STATEMENT_RESULT_SCHEMA).parquet(folder), "sql", "left")
 
 
 # ---------------------------------------------------------- model calls
@@ -357,18 +380,19 @@ GENERATED_SCHEMA = StructType([
     StructField("error", StringType()),
 ])
 
-ModelFn = Callable[[pd.Series, int, "str | None"], pd.DataFrame]
+ModelFn = Callable[..., pd.DataFrame]
 
 
 def generate(df: DataFrame, template: str, columns: Sequence[str], model_fn: ModelFn,
              keep: Sequence[str] = (), max_tokens: int = 500,
-             system: str | None = None) -> DataFrame:
+             system: str | None = None, route: Sequence[str] = ()) -> DataFrame:
     """Render ``template`` per row, call ``model_fn`` on Arrow batches, keep errors per row.
 
     ``model_fn(prompts, max_tokens, system)`` returns a pandas frame with
     ``text, prompt_tokens, completion_tokens, error`` aligned to
-    ``prompts``.  A batch that raises gives every row the error text, cut
-    to 200 characters; the job carries on.  Concurrency equals the number
+    ``prompts``.  A call that raises gives each of its rows the error text; the job carries on.
+    Columns of ``keep`` named in ``route`` say where a prompt goes, such as ``provider`` and
+    ``model``: each call then has the prompts of one route, and gets its values by those names.  Concurrency equals the number
     of partitions, so repartition before calling a rate-limited model.
     """
     ship_package_code()
@@ -377,17 +401,22 @@ def generate(df: DataFrame, template: str, columns: Sequence[str], model_fn: Mod
     out_schema = StructType([*[staged.schema[c] for c in keep],
                              staged.schema["prompt"], *GENERATED_SCHEMA.fields])
 
+    def answered(pdf: pd.DataFrame, **where) -> pd.DataFrame:
+        pdf = pdf.reset_index(drop=True)
+        try:
+            res = model_fn(pdf["prompt"], max_tokens, system, **where).reset_index(drop=True)
+        except Exception as exc:  # the error is reported per row
+            res = pd.DataFrame({"text": [None] * len(pdf), "prompt_tokens": [None] * len(pdf),
+                                "completion_tokens": [None] * len(pdf), "error": [str(exc)] * len(pdf)})
+        res["error"] = res["error"].map(lambda e: None if e is None or pd.isna(e) else str(e))
+        return pd.concat([pdf, res[["text", "prompt_tokens", "completion_tokens", "error"]]], axis=1)
+
     def call(batches):
         for pdf in batches:
-            try:
-                res = model_fn(pdf["prompt"], max_tokens, system).reset_index(drop=True)
-            except Exception as exc:  # the error is reported per row
-                res = pd.DataFrame({"text": [None] * len(pdf), "prompt_tokens": [None] * len(pdf),
-                                    "completion_tokens": [None] * len(pdf),
-                                    "error": [str(exc)[:ERROR_TEXT_LIMIT]] * len(pdf)})
-            res["error"] = res["error"].map(lambda e: None if e is None or pd.isna(e)
-                                            else str(e)[:ERROR_TEXT_LIMIT])
-            yield pd.concat([pdf.reset_index(drop=True),
-                             res[["text", "prompt_tokens", "completion_tokens", "error"]]], axis=1)
+            if not route:
+                yield answered(pdf)
+                continue
+            for values, rows in pdf.groupby(list(route), dropna=False, sort=False):
+                yield answered(rows, **dict(zip(route, values)))
 
     return staged.mapInPandas(call, out_schema)

@@ -32,9 +32,11 @@ def offline_judge(prompts: pd.Series, max_tokens: int, system: str | None = None
                          "error": [None] * n})
 
 
-def offline_model(prompts: pd.Series, max_tokens: int, system: str | None = None) -> pd.DataFrame:
+def offline_model(prompts: pd.Series, max_tokens: int, system: str | None = None,
+                  provider: str | None = None, model: str | None = None) -> pd.DataFrame:
     """Deterministic stand-in: acknowledges the whole prompt, counts words as tokens.
 
+    ``provider`` and ``model`` say whom to call; the stand-in answers alike for all.
     An empty or missing prompt yields a per-row error instead of text.
     """
     texts, p_tok, c_tok, errors = [], [], [], []

@@ -13,7 +13,7 @@ from voltaic.operators import answers as ops
 from voltaic.operators import governance as gov
 from voltaic.operators.models import offline_judge, offline_model
 from voltaic.plans.common import ANALYST, folder_key, load
-from voltaic.session import work_path
+from voltaic.session import new_run_path, use_utc, work_path
 
 
 def _latest_sql(purpose: str, keys: str = "question_id") -> str:
@@ -254,7 +254,9 @@ def generate_answers(spark: SparkSession, data_dir: str, model_fn=offline_model,
 
 def governed_views(spark: SparkSession, data_dir: str,
                    who: gov.Principal = ANALYST) -> dict[str, DataFrame]:
-    """The tables generated SQL may read, as ``who`` may see them."""
+    """The tables generated SQL may read, as ``who`` may see them, in a session of their own."""
+    spark = spark.newSession()
+    use_utc(spark)
     return {"telemetry": gov.governed(load(spark, data_dir, "telemetry"), who),
             "fleet": load(spark, data_dir, "fleet"),
             "trips": load(spark, data_dir, "trips")}
@@ -264,7 +266,8 @@ def run_generated_sql(spark: SparkSession, data_dir: str, who: gov.Principal = A
                       limit: int = 10) -> DataFrame:
     """Run each accepted drafted SELECT on the governed views, keeping up to ten rows."""
     statements = ops.extract_sql(load(spark, data_dir, "model_replies"))
-    ran = ops.run_statements(statements, governed_views(spark, data_dir, who), limit)
+    ran = ops.run_statements(statements, governed_views(spark, data_dir, who),
+                             new_run_path(spark, "statements"), limit)
     return ran.select("question_id", "sql", "columns", "rows", "error",
                       (F.coalesce(F.size("rows"), F.lit(0)) > 0).alias("has_result"))
 
@@ -295,7 +298,7 @@ def resolve_answers_app(spark: SparkSession, data_dir: str,
                               tier1_ctx.alias("service_context"))
     unresolved = staged.filter(F.col("service_context").isNull()).select("question_id")
     drafts = ops.extract_sql(replies).join(unresolved, "question_id", "left_semi")
-    ran = ops.run_statements(drafts, governed_views(spark, data_dir, who))
+    ran = ops.run_statements(drafts, governed_views(spark, data_dir, who), new_run_path(spark, "statements"))
     direct = ran.filter(F.coalesce(F.size("rows"), F.lit(0)) > 0).select(
         "question_id", F.col("sql").alias("direct_sql"),
         ops.rows_as_json_lines(F.col("columns"), F.col("rows"), 10).alias("direct_context"))
@@ -336,7 +339,8 @@ def question_answering_batch(spark: SparkSession, data_dir: str, who: gov.Princi
         .alias("service_context"))
     to_run = staged.filter(F.col("service_context").isNull() & is_filled("sql")).select(
         "question_id", "sql")
-    ran = ops.run_statements(to_run, governed_views(spark, data_dir, who)).select(
+    ran = ops.run_statements(to_run, governed_views(spark, data_dir, who),
+                             new_run_path(spark, "statements")).select(
         "question_id",
         F.when(F.coalesce(F.size("rows"), F.lit(0)) > 0,
                ops.rows_as_json_lines(F.col("columns"), F.col("rows"), 10))
@@ -372,6 +376,7 @@ def compare_providers(spark: SparkSession, data_dir: str, model_fn=offline_model
     Prompts come from the gateway usage log.  Every prompt row is fanned
     out to the available (provider, model) pairs of the price list, a
     bounded lookup exploded from a scalar subquery, then priced.
+    ``model_fn`` gets ``provider`` and ``model`` with each call.
     """
     prices = load(spark, data_dir, "price_list")
     offers = prices.filter(F.col("available")).select("provider", "model").distinct()
@@ -382,7 +387,7 @@ def compare_providers(spark: SparkSession, data_dir: str, model_fn=offline_model
     fanned = prompts.select("prompt", F.explode(offer_list).alias("offer")).select(
         "prompt", F.col("offer.provider").alias("provider"), F.col("offer.model").alias("model"))
     answered = ops.generate(fanned, "%s", ["prompt"], model_fn, keep=["provider", "model"],
-                            max_tokens=max_tokens)
+                            max_tokens=max_tokens, route=["provider", "model"])
     calls = answered.select("provider", "model", "prompt",
                             F.col("prompt_tokens").alias("input_tokens"),
                             F.col("completion_tokens").alias("output_tokens"), "error")

@@ -244,6 +244,21 @@ SELECT request_id, len(categories) > 0 AS flagged, categories, redacted FROM g
 """
 
 
+def answer_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag and redact model responses that give away personal data, secrets or blocked instructions."""
+    return gov.guard_text(load(spark, data_dir, "gateway_payload", ["request_id", "response"]),
+                          "response", "flag", key="request_id")
+
+
+ANSWER_GUARD_SQL = f"""
+WITH p AS (SELECT request_id, response AS request FROM gateway_payload),
+g AS (SELECT request_id, list_filter([{_CATS}], lambda x: x IS NOT NULL) AS categories,
+             {_REDACTED} AS redacted
+      FROM p)
+SELECT request_id, len(categories) > 0 AS flagged, categories, redacted FROM g
+"""
+
+
 def guard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily guarded requests and callers per guard category."""
     return gov.guard_report(load(spark, data_dir, "gateway_payload",
