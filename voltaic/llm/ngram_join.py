@@ -41,6 +41,8 @@ PERCENT = 80
 SAMPLE = 64
 # Rounds of grouping, each with another order of hashes.
 ROUNDS = 3
+# Shingles in one block of a group's union.
+BLOCK = 4096
 # Chance of missing a pair that links barely; the hashes themselves are no surer.
 MISS = 1e-10
 
@@ -138,30 +140,39 @@ def _across(sets: DataFrame, groups: DataFrame, folder: str) -> DataFrame:
         sets.join(shared, "set_id").where(held * 100 >= size * PERCENT)
         .select("set_id", "group", "tokens", size.alias("size"), reach.alias("reach"),
                 F.col("shared.token").alias("shared")), folder, "open")
-    # Of two groups, the one with fewer members asks, so the many members of a large group don't each ask about every
-    # set near it.  A partner has at least ``PERCENT`` of a set's shingles, and so one of the rarest beyond that share.
-    groups = open_sets.groupBy("group").agg(
-        F.count("*").alias("members"), F.max("size").alias("largest"), F.min("size").alias("smallest"),
-        F.max("reach").alias("furthest"))
+    # Linked sets share at least ``PERCENT`` of either, so the rarest shingle they share is among the rarest of both
+    # beyond that share, and both have the whole overlap from there on (``rest``).
     least = F.ceil(F.col("size") * PERCENT / 100).cast("int")
-    ask = open_sets.select("set_id", "group", "size", "reach", F.explode(
-        F.slice("shared", F.lit(1), F.size("shared") - least + 1)).alias("token")).join(
-        groups.select("group", "members"), "group")
-    of = matrix.select("token", F.col("group").alias("other"))
-    held_by = of.join(groups.select(F.col("group").alias("other"), F.col("members").alias("others"),
-                                    "largest", "smallest", "furthest"), "other")
+    rare = open_sets.select("set_id", "group", "size", "reach", held.alias("held"), F.posexplode(
+        F.slice("shared", F.lit(1), held - least + 1)).alias("place", "token")).withColumn(
+        "rest", F.col("held") - F.col("place"))
+    # Of two groups, the one with fewer members asks, so the many members of a large group don't each ask about every
+    # set near it.
+    counts = open_sets.groupBy("group").agg(F.count("*").alias("members"))
+    ask = rare.join(counts, "group").select("token", "set_id", "group", "members", "size", "reach", "rest")
+    held_by = (rare.groupBy("token", "group", "size").agg(F.max("reach").alias("reach"), F.max("rest").alias("rest"))
+               .join(counts, "group")
+               .select("token", F.col("group").alias("other"), F.col("members").alias("others"),
+                       F.col("size").alias("size_b"), F.col("reach").alias("reach_b"), F.col("rest").alias("rest_b")))
+    need = F.ceil((F.col("size") + F.col("size_b")) * PERCENT / (100 + PERCENT))
     fits = ((F.struct("members", "group") < F.struct("others", "other"))
-            & (F.col("size") * PERCENT <= F.col("largest") * 100)
-            & (F.col("smallest") <= F.col("reach")) & (F.col("size") <= F.col("furthest")))
-    # Linked sets share this much, whichever member of the other group it is.
-    need = F.ceil((F.col("size") + F.greatest(F.col("smallest"), F.ceil(F.col("size") * PERCENT / 100)))
-                  * PERCENT / (100 + PERCENT))
-    asked = ask.join(held_by, "token").where(fits).select("set_id", "other", need.alias("need")).distinct()
+            & (F.col("size_b") <= F.col("reach")) & (F.col("size") <= F.col("reach_b"))
+            & (F.least("rest", "rest_b") >= need))
+    asked = stored(ask.join(held_by, "token").where(fits).groupBy("set_id", "other").agg(F.min(need).alias("need")),
+                   folder, "asked")
+
+    # A group's row of the matrix lies in blocks by hash, each of about ``BLOCK`` shingles.
+    row = matrix.select("token", F.col("group").alias("other")).join(asked.select("other").distinct(), "other")
+    blocks = row.groupBy("other").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    row = (row.join(blocks, "other").withColumn("block", F.pmod(F.xxhash64("token"), "blocks"))
+           .groupBy("other", "block").agg(F.collect_list("token").alias("union")))
     bounded = stored(
-        asked.join(open_sets.select("set_id", "shared"), "set_id")
-        .select("set_id", "other", "need", F.explode("shared").alias("token"))
-        .join(of, ["token", "other"]).groupBy("set_id", "other", "need")
-        .agg(F.count("*").alias("held")).where("held >= need").select("set_id", "other"), folder, "bounded")
+        asked.join(blocks, "other").join(open_sets.select("set_id", "shared"), "set_id")
+        .withColumn("block", F.explode(F.array_distinct(
+            F.transform("shared", lambda token: F.pmod(F.xxhash64(token), "blocks")))))
+        .join(row, ["other", "block"]).groupBy("set_id", "other", "need")
+        .agg(F.sum(F.size(F.array_intersect("shared", "union"))).alias("held"))
+        .where("held >= need").select("set_id", "other"), folder, "bounded")
     members = open_sets.select(F.col("group").alias("other"), F.col("set_id").alias("b"),
                                F.col("tokens").alias("of_b"), F.col("size").alias("size_b"),
                                F.col("reach").alias("reach_b"))
