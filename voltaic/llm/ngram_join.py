@@ -43,6 +43,8 @@ SAMPLE = 64
 ROUNDS = 3
 # Shingles in one block of a group's union.
 BLOCK = 4096
+# Texts whose sets a worker builds together.
+ROWS_AT_ONCE = 250
 # Chance of missing a pair that links barely; the hashes themselves are no surer.
 MISS = 1e-10
 
@@ -63,8 +65,15 @@ def _list_array(parts: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.view(np.int64)))
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, a few at a time, so that few sets are in a worker's memory at once."""
     for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
         sets = [shingle_set(t.as_py(), WIDTH) for t in batch["text"]]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], batch["text_key"], pa.array([len(s) for s in sets], pa.int64()),
@@ -75,7 +84,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _token_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     orders = mix(np.arange(1, ROUNDS + 1, dtype=np.uint64))
-    for batch in batches:
+    for batch in _slices(batches):
         sets = [shingle_set(t.as_py(), WIDTH) for t in batch["text"]]
         keys = [np.array([mix(s ^ o).min() for o in orders]) for s in sets]
         yield pa.RecordBatch.from_arrays([batch["set_id"], _list_array(sets), _list_array(keys)],
