@@ -298,6 +298,43 @@ def test_licenses_survive_edits(spark):
     assert 0.9 < got[0][0]["coverage"] < 1
 
 
+def test_related_licenses_keep_their_names(spark):
+    gnu = ("This program is free software{} you can redistribute it and/or modify\n# it under the terms of the GNU {} "
+           "License as published by\n# the Free Software Foundation{} either version {} of the License, or\n# (at your "
+           "option) any later version.")
+    commons = "This work is licensed under a Creative Commons {} License."
+    mit = next(t for n, t in licenses.TEMPLATES if n == "MIT" and len(t) > 100)
+    cases = [
+        (gnu.format(";", "General Public", ";", "2"), ["GPL-2.0"]),
+        (gnu.format(":", "General Public", ",", "3"), ["GPL-3.0"]),
+        (gnu.format(":", "Affero General Public", ",", "3"), ["AGPL-3.0"]),
+        (gnu.format(";", "Lesser General Public", ";", "2.1").replace("program", "library"), ["LGPL-2.1"]),
+        (gnu.format(":", "General Public", ",", "9"), []),
+        (commons.format("Attribution 4.0 International"), ["CC-BY-4.0"]),
+        (commons.format("Attribution-NonCommercial 4.0 International"), ["CC-BY-NC-4.0"]),
+        (commons.format("Attribution Non-Commercial 4.0 International"), ["CC-BY-NC-4.0"]),
+        (commons.format("Attribution-ShareAlike 3.0 Unported"), ["CC-BY-SA-3.0"]),
+        ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+        ("Released under the BSD License.", ["BSD"]),
+        ("Released under the Acme License.", []),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.\nIf a copy of the MPL was "
+         "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("Licensed under the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+        (mit, ["MIT"]),
+        (mit.replace(", subject to the following conditions:", "."), ["MIT-0"]),
+    ]
+    got = licenses.find_licenses(documents(spark, [t for t, _ in cases])).orderBy("doc_id").collect()
+    for (text, names), row in zip(cases, got, strict=True):
+        assert sorted(m["license"] for m in row["licenses"]) == sorted(names), text
+    assert (got[0]["licenses"][0]["start"], got[0]["licenses"][0]["end"]) == (0, len(cases[0][0].split()))
+
+
+def test_every_template_names_itself(spark):
+    got = licenses.find_licenses(documents(spark, [t for _, t in licenses.TEMPLATES])).orderBy("doc_id").collect()
+    assert [[m["license"] for m in r["licenses"]] for r in got] == [[n] for n, _ in licenses.TEMPLATES]
+
+
 def test_token_counts_add_up(spark):
     ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b" a": 257, b"abab": 258}
     rows = [(0, "abab ab\nab é", [0, 2, 8]), (1, "ab", None), (2, None, [5]), (3, "", []), (4, "éa", [99, 1, 1])]
