@@ -25,6 +25,7 @@ CASES = [
     (usage.user_cost_estimate, usage.USER_COST_ESTIMATE_SQL),
     (usage.budget_alerts, usage.BUDGET_ALERTS_SQL),
     (usage.prompt_guard, usage.PROMPT_GUARD_SQL),
+    (usage.response_guard, usage.RESPONSE_GUARD_SQL),
     (usage.answer_guard, usage.ANSWER_GUARD_SQL),
     (usage.guard_report, usage.GUARD_REPORT_SQL),
     (cost.total_cost, cost.TOTAL_COST_SQL),

@@ -176,6 +176,8 @@ GUARD_PATTERNS = {
 # Redaction order: each pass works on the previous pass's result.
 REDACTION_ORDER = ("api_key", "email", "card", "phone")
 REDACTED = "[REDACTED]"
+# Categories that masking can't make safe.
+WITHHELD = ("password", "blocked")
 
 
 def guard_categories(text: Column) -> Column:
@@ -209,6 +211,21 @@ def guard_text(df: DataFrame, column: str, action: str = "flag",
     raise ValueError(f"unknown guard action {action!r}")
 
 
+def release_text(df: DataFrame, column: str, key: str) -> DataFrame:
+    """Decide per text whether it may go out: ``key, categories, action, released``.
+
+    Passwords and blocked phrases withhold a text; other categories are
+    masked; the rest passes unchanged, null texts too.
+    """
+    cats = guard_categories(F.col(column))
+    action = (F.when(F.arrays_overlap(cats, F.array(*map(F.lit, WITHHELD))), "withhold")
+              .when(F.size(cats) > 0, "mask").otherwise("pass"))
+    return (df.select(key, column, cats.alias("categories"), action.alias("action"))
+            .select(key, "categories", "action",
+                    F.when(F.col("action") == "pass", F.col(column))
+                    .when(F.col("action") == "mask", redact(F.col(column))).alias("released")))
+
+
 def guard_report(payload: DataFrame, text: str = "request") -> DataFrame:
     """Per log day and guard category: matching requests and distinct callers.
 

@@ -244,13 +244,13 @@ SELECT request_id, len(categories) > 0 AS flagged, categories, redacted FROM g
 """
 
 
-def answer_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag and redact model responses that give away personal data, secrets or blocked instructions."""
+def response_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag and redact logged gateway responses that give away personal data, secrets or blocked instructions."""
     return gov.guard_text(load(spark, data_dir, "gateway_payload", ["request_id", "response"]),
                           "response", "flag", key="request_id")
 
 
-ANSWER_GUARD_SQL = f"""
+RESPONSE_GUARD_SQL = f"""
 WITH p AS (SELECT request_id, response AS request FROM gateway_payload),
 g AS (SELECT request_id, list_filter([{_CATS}], lambda x: x IS NOT NULL) AS categories,
              {_REDACTED} AS redacted
@@ -259,6 +259,26 @@ SELECT request_id, len(categories) > 0 AS flagged, categories, redacted FROM g
 """
 
 
+def answer_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass, mask or withhold every model answer before release."""
+    return gov.release_text(load(spark, data_dir, "model_answers", ["answer_id", "answer"]),
+                            "answer", key="answer_id")
+
+
+ANSWER_GUARD_SQL = f"""
+WITH p AS (SELECT answer_id, answer AS request FROM model_answers),
+g AS (SELECT answer_id, request, list_filter([{_CATS}], lambda x: x IS NOT NULL) AS categories,
+             {_REDACTED} AS redacted
+      FROM p),
+a AS (SELECT *, CASE WHEN list_has_any(categories, ['password', 'blocked']) THEN 'withhold'
+                     WHEN len(categories) > 0 THEN 'mask' ELSE 'pass' END AS action
+      FROM g)
+SELECT answer_id, categories, action,
+       CASE action WHEN 'pass' THEN request WHEN 'mask' THEN redacted END AS released
+FROM a
+"""
+
+
 def guard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily guarded requests and callers per guard category."""
     return gov.guard_report(load(spark, data_dir, "gateway_payload",
