@@ -93,6 +93,17 @@ def test_near_duplicates_match_all_pairs(spark, copies):
     assert [got[i]["component_id"] for i in range(len(copies))] == of
 
 
+def test_short_text_links_to_a_longer_copy(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(150):
+        # 63 shingles, all among the 78 of the longer text.
+        base = words(rng, 67)
+        texts += [" ".join(base), " ".join(base + words(rng, 15))]
+    got = {r["doc_id"]: r["component_id"] for r in ngram_join.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
     assert ngram_join.near_duplicates(documents(spark, ["a"]).where("false")).count() == 0
     twice = documents(spark, ["a b c", "d", None])

@@ -101,8 +101,8 @@ def _screened(sets: DataFrame, folder: str) -> DataFrame:
     """Sets that may have a partner, and how common their shingles are: ``set_id, weight``."""
     tokens = sets.select("set_id", F.explode("sample").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    # A sample that isn't full is the whole set, and the overlap is exact.
-    need = (F.when(F.size("sample") < SAMPLE, F.ceil(F.size("sample") * PERCENT / 100))
+    # Where no partner can exceed the sample either, both samples are whole sets, and the overlap is exact.
+    need = (F.when(F.size("sample") * 100 <= SAMPLE * PERCENT, F.ceil(F.size("sample") * PERCENT / 100))
             .otherwise(least_shared()))
     found = (tokens.join(shared, "token").groupBy("set_id")
              .agg(F.count("*").alias("shared"), F.sum("n").alias("weight")))
