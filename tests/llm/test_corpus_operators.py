@@ -184,6 +184,15 @@ def test_secrets_match_plain_scan(spark):
     assert rows[11]["clean"] == SECRETS[11]
 
 
+def test_long_logins_in_addresses_are_found(spark):
+    # Made-up credentials.
+    login = "://" + "u" * 300 + ":" + "Zk" * 500 + "@"
+    texts = [f"see https{login}host.example/x", "https://host.example:80/a@b"]
+    found = secrets.find_secrets(documents(spark, texts).drop("secrets")).orderBy("doc_id").withColumn(
+        "clean", secrets.redact("text", "secrets")).collect()
+    assert [r["clean"] for r in found] == ["see https[secret]host.example/x", texts[1]]
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("AKIA[A-Z0-9]+") == [frozenset({frozenset({"aki", "kia"})})]
     assert secrets.trigram_query("[0-9a-f]{24,}") == []

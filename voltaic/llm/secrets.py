@@ -46,7 +46,7 @@ MORE_RULES = (
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
-    Rule("url_login", r"://[^/\s:@]{1,256}:[^/\s:@]{1,256}@"),
+    Rule("url_login", r"://[^/\s:@]++:[^/\s:@]++@"),
 )
 RULES = BASE_RULES + MORE_RULES
 
