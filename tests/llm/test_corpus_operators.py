@@ -337,6 +337,7 @@ def test_related_licenses_keep_their_names(spark):
         ("Licensed under CC BY 4.0.", ["CC-BY-4.0"]),
         ("Released under the BSD License.", ["BSD"]),
         ("Released under the Acme License.", []),
+        ("Released under an MIT License.", ["MIT"]),
         ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.\nIf a copy of the MPL was "
          "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
         ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),

@@ -149,10 +149,10 @@ def _holds(words: bytes, group: list[bytes]) -> bool:
     return any(phrase in words for phrase in group)
 
 
-def _grams(words: np.ndarray) -> np.ndarray:
-    n = max(0, len(words) - GRAM + 1)
+def _grams(words: np.ndarray, size: int) -> np.ndarray:
+    n = max(0, len(words) - size + 1)
     total = np.zeros(n, np.uint64)
-    for j in range(GRAM):
+    for j in range(size):
         total = mix(total + words[j:j + n])
     return total
 
@@ -166,6 +166,14 @@ def winnow(grams: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.unique(np.arange(len(views)) + w - 1 - views.argmin(axis=1))
 
 
+def _fingerprint(n: int, min_coverage: float) -> tuple[int, int]:
+    """Gram size and window that catch a template of ``n`` words, whichever words the coverage lets miss."""
+    missing = int(n * (1 - min_coverage) + 1e-9)
+    run = max(1, -(-(n - missing) // (missing + 1)))
+    size = min(GRAM, run)
+    return size, min(WINDOW, run - size + 1)
+
+
 def align(template: np.ndarray, words: np.ndarray, offset: int, band: int = BAND) -> int:
     """Longest common subsequence within ``band`` words of the diagonal ``offset``.
 
@@ -192,29 +200,28 @@ def _scanner(templates: tuple[tuple[str, str], ...],
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [word_hashes(_plain(t)) for _, t in templates]
         telling, terms, commons = _groups(TELLING), _groups(TERMS), _groups((("Creative Commons", "CC"),))[0]
-        index, needed, barred = defaultdict(list), [], []
+        index, needed, barred = defaultdict(lambda: defaultdict(list)), [], []
         for number, words in enumerate(texts):
-            grams = _grams(words)
-            for place in winnow(grams):
-                index[int(grams[place])].append((number, int(place)))
+            size, window = _fingerprint(len(words), min_coverage)
+            grams = _grams(words, size)
+            for place in winnow(grams, window):
+                index[size][int(grams[place])].append((number, int(place)))
             own = words.tobytes()
             of_family = terms if _holds(own, commons) else []
             needed.append([g for g in telling + of_family if _holds(own, g)])
             barred.append([g for g in of_family if not _holds(own, g)])
-        known = np.array(sorted(index), np.uint64)
+        known = {size: np.array(sorted(places), np.uint64) for size, places in index.items() if places}
 
         def of(text: str | None) -> list[dict]:
             plain = _plain(text)
             words = word_hashes(plain)
-            grams = _grams(words)
-            if not len(grams) or not len(known):
-                return []
-            spots = np.searchsorted(known, grams)
-            hits = np.flatnonzero(known[np.minimum(spots, len(known) - 1)] == grams)
             offsets = defaultdict(set)
-            for at in hits:
-                for number, place in index[int(grams[at])]:
-                    offsets[number].add(int(at) - place)
+            for size, prints in known.items():
+                grams = _grams(words, size)
+                spots = np.searchsorted(prints, grams)
+                for at in np.flatnonzero(prints[np.minimum(spots, len(prints) - 1)] == grams):
+                    for number, place in index[size][int(grams[at])]:
+                        offsets[number].add(int(at) - place)
             found = []
             for number, places in offsets.items():
                 last = None
@@ -264,7 +271,7 @@ def find_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
                   min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``doc_id, licenses`` per document: licence, first and last word (end exclusive), coverage.
 
-    ``docs`` needs ``doc_id, text``.  Templates (licence, text) need three words or more.  Null, empty and
+    ``docs`` needs ``doc_id, text``.  Templates (licence, text) need a word or more.  Null, empty and
     shorter texts hold no licence.  Case, punctuation and white space don't matter.
     """
     ship_package_code()
