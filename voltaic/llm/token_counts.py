@@ -9,31 +9,19 @@ document.
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.functions.shipping import ship_package_code
+from voltaic.llm.vocabularies import BYTE_RANKS, byte_encoder, read_ranks, vocabulary_file
 from voltaic.sources.tables import read_table
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
-# How the vocabulary expects text to be split before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _SECTION = pa.list_(pa.struct([("start", pa.int32()), ("n_tokens", pa.int32())]))
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """A rank file: one base64 token and its rank per line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-
-
 def attribute(starts: np.ndarray, sections: np.ndarray) -> np.ndarray:
     """Tokens per section, given where tokens and sections begin (both ascending, sections from 0)."""
     return np.bincount(np.searchsorted(sections, starts, side="right") - 1, minlength=len(sections))
@@ -41,13 +29,13 @@ def attribute(starts: np.ndarray, sections: np.ndarray) -> np.ndarray:
 
 def _counter(ranks: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("voltaic", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        encode = byte_encoder(ranks)
         lengths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, rank in ranks.items():
             lengths[rank] = len(token)
 
         def of(text: str, begins: list[int] | None) -> tuple[int, list[dict]]:
-            sizes = lengths[np.array(coder.encode_ordinary(text), np.int64)]
+            sizes = lengths[np.array(encode(text), np.int64)]
             if begins is None:
                 places = line_starts(text)
             else:
@@ -93,6 +81,6 @@ def tokens_by_line(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     The vocabulary is read from ``tokenizer_dir``, by default the folder that the environment variable
     TOKENIZER_DIR names.
     """
-    ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
+    ranks = read_ranks(vocabulary_file(BYTE_RANKS, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return count_tokens(docs, ranks)
