@@ -84,18 +84,17 @@ def _aligner(ranks: dict[bytes, int], model: bytes) -> Callable[[Batches], Batch
     def align(batches: Batches) -> Batches:
         encode = byte_encoder(ranks)
         pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        a_bytes, b_bytes = dict(zip(ranks.values(), ranks, strict=True)), piece_bytes(pieces)
-        a_length = np.zeros(max(a_bytes) + 1, np.int64)
-        a_length[list(a_bytes)] = [len(t) for t in a_bytes.values()]
-        b_length = np.array([len(t) for t in b_bytes])
+        b_bytes = piece_bytes(pieces)
+        a_length, b_length = np.zeros(max(ranks.values()) + 1, np.int64), np.array([len(t) for t in b_bytes])
+        a_length[list(ranks.values())] = [len(t) for t in ranks]
 
         def tokens(text: str | None) -> tuple[list[int], list[int]]:
             if not text:
                 return [], []
-            a, b = encode(f" {text}"), pieces.encode(text, num_threads=1)
-            data = f" {text}".encode()
-            same = all(b"".join(map(side.__getitem__, ids)) == data for side, ids in ((a_bytes, a), (b_bytes, b)))
-            return (a, b) if same else ([], [])
+            b = pieces.encode(text, num_threads=1)
+            # Side A has a token for every byte, so it always gives the text back.
+            same = b"".join(map(b_bytes.__getitem__, b)) == f" {text}".encode()
+            return (encode(f" {text}"), b) if same else ([], [])
 
         for batch in batches:
             for part in groups_of_texts(batch):

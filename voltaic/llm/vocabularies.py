@@ -22,7 +22,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # The splitter recurses over white space; runs from this length on are split off before.
 LONG_SPACE = re.compile(r"\s{10000,}")
 # Texts are encoded in groups of about this many bytes, which bounds a task's memory.
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
