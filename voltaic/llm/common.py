@@ -55,3 +55,31 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     the optimizer and so be computed again for each element; a lambda's argument is not.
     """
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+# Elements of a long array that are worked on together.
+PART = 256
+
+
+def in_parts(values: Column) -> Column:
+    """An array as an array of arrays with up to ``PART`` elements."""
+    return let(values, lambda v: F.transform(
+        F.when(F.size(v) > 0, F.sequence(F.lit(0), F.floor((F.size(v) - 1) / PART).cast("int"))).otherwise(
+            F.array().cast("array<int>")), lambda i: F.slice(v, i * PART + 1, F.lit(PART))))
+
+
+def before(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each element of an array of non-negative ``int``, all earlier ones joined by ``join``, from 0 on.
+
+    Appending to an array copies it, so it grows in parts: the work is then about in
+    proportion to the array, not to its square.
+    """
+    def within(part: Column, first: Column) -> Column:
+        start = F.struct(first.alias("last"), F.array().cast("array<int>").alias("all"))
+        return F.aggregate(part, start, lambda s, x: F.struct(
+            join(s["last"], x).alias("last"), F.concat(s["all"], F.array(s["last"])).alias("all")))["all"]
+
+    start = F.struct(F.lit(0).alias("last"), F.array().cast("array<array<int>>").alias("all"))
+    return F.flatten(F.aggregate(in_parts(values), start, lambda s, part: F.struct(
+        F.aggregate(part, s["last"], lambda a, b: join(a, b)).alias("last"),
+        F.concat(s["all"], F.array(within(part, s["last"]))).alias("all")))["all"])

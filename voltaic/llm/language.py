@@ -8,10 +8,10 @@ smallest two are nearly equal, the answer is marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +29,14 @@ BLOCK = 4 << 10
 LEVEL = 3
 NARROW = 0.01
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+# Marks are parts of letters: vowel signs, accents.
+_NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+_LETTER = regex.compile(r"\p{L}")
 
 
 def _letters(text: str) -> bytes:
     """Words alone, in lower case: digits, signs and layout say little about a language."""
-    return _NO_LETTERS.sub(" ", text.lower()).strip().encode()
+    return _NO_LETTERS.sub(" ", text.lower()).strip().encode() if _LETTER.search(text) else b""
 
 
 def held_out() -> Column:
@@ -47,13 +49,17 @@ def learn_dictionaries(docs: DataFrame) -> dict[str, bytes]:
 
     A hash spreads each language's documents over ``SAMPLE_TEXTS`` drawers, and each drawer
     gives one; that takes no more than a sum per language, however many documents it has.
+    Of a text longer than a dictionary, a piece of that length from a place chosen by hash is used.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out()
-                       & F.length("text").between(1, DICTIONARY_BYTES))
+                       & (F.length("text") > 0))
     spread = F.xxhash64("doc_id")
+    spare = F.greatest(F.length("text") - DICTIONARY_BYTES, F.lit(0)) + 1
+    piece = F.substring("text", (F.pmod(spread, spare) + 1).cast("int"), F.lit(DICTIONARY_BYTES))
     picked = (known.groupBy("lang", F.pmod(spread, F.lit(SAMPLE_TEXTS)).alias("drawer"))
               .agg(F.min(F.struct(spread.alias("h"), "doc_id"))["doc_id"].alias("doc_id")).drop("drawer"))
-    rows = known.join(picked, ["lang", "doc_id"]).select("lang", "text").orderBy("lang", "doc_id", "text").collect()
+    rows = (known.join(picked, ["lang", "doc_id"]).select("lang", "doc_id", piece.alias("text"))
+            .orderBy("lang", "doc_id", "text").collect())
     out: dict[str, list[bytes]] = {}
     share = DICTIONARY_BYTES // SAMPLE_TEXTS
     texts: dict[str, list[bytes]] = {}
@@ -115,7 +121,8 @@ def identify_language(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` per document.
 
     Null texts and texts without letters are ``und``.  The score is 0.5 for a tie and rises
-    with the margin between the best two; equal sizes go to the first language by name.
+    with the margin between the best two; equal sizes go to the first language by name.  Repeated rows
+    each get the same result.
     """
     ship_package_code()
     return docs.select("doc_id", "text").mapInArrow(

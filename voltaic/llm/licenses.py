@@ -28,6 +28,8 @@ GRAM = 3
 WINDOW = 3
 BAND = 6
 MIN_COVERAGE = 0.8
+# Matches are compared with those that share a block of this many words.
+BLOCK = 128
 
 # Notices by which texts name their licence, and short licence texts, by SPDX id.
 TEMPLATES = (
@@ -243,15 +245,21 @@ def _scanner(templates: tuple[tuple[str, str], ...],
                             and not any(_holds(inside, g) for g in barred[number])):
                         found.append((start, end, templates[number][0], share, matched >> (start - first)))
             # The widest of overlapping matches of one licence stays.
-            widest = []
+            widest, near = [], defaultdict(list)
             for match in sorted(found, key=lambda m: (m[0] - m[1], -m[3], m)):
-                if not any(k[2] == match[2] and match[0] < k[1] and k[0] < match[1] for k in widest):
+                blocks = range(match[0] // BLOCK, match[1] // BLOCK + 1)
+                if not any(match[0] < k[1] and k[0] < match[1] for b in blocks for k in near[match[2], b]):
                     widest.append(match)
+                    for b in blocks:
+                        near[match[2], b].append(match)
             # One whose words are all in a fuller match of another licence is part of that one.
-            kept = []
+            kept, near = [], defaultdict(list)
             for match in sorted(widest, key=lambda m: (-m[4].bit_count(), -m[3], m)):
-                if not any(k[0] <= match[0] and not (match[4] << (match[0] - k[0])) & ~k[4] for k in kept):
+                if not any(k[0] <= match[0] and not (match[4] << (match[0] - k[0])) & ~k[4]
+                           for k in near[match[0] // BLOCK]):
                     kept.append(match)
+                    for b in range(match[0] // BLOCK, match[1] // BLOCK + 1):
+                        near[b].append(match)
             if not kept:
                 return []
             # Places count words between white space.

@@ -125,7 +125,7 @@ def round_copies(units: DataFrame, folder: str, fan_in: int = FAN_IN) -> DataFra
     """Whole extra copies (0 or 1) for fractional ones.
 
     ``units``: ``source, doc_id, text_key, size, p`` with p between 0 and 1 and a
-    positive size; the pair (doc_id, text_key) is unique.  Returns ``doc_id,
+    positive size; (source, doc_id, text_key) is unique.  Returns ``source, doc_id,
     text_key, extra``.
     """
     units = stored(units.withColumn("size_class", F.floor(F.log2("size")).cast("int")), folder, "units")
@@ -144,7 +144,7 @@ def round_copies(units: DataFrame, folder: str, fan_in: int = FAN_IN) -> DataFra
                   .select(*tree, _pair_off(F.slice("units", 1, F.greatest(n - kept, F.lit(0)))).alias("met"),
                           F.slice("units", F.greatest(n - kept, F.lit(0)) + 1, n).alias("kept")))
         rounded = stored(packed, folder, f"level{level}")
-        done.append(rounded.select(F.inline("met.done")))
+        done.append(rounded.select("source", F.inline("met.done")))
         units = rounded.where("met.left is not null").select(*tree, "met.left.*")
         if blocks == 1:
             break
@@ -153,7 +153,7 @@ def round_copies(units: DataFrame, folder: str, fan_in: int = FAN_IN) -> DataFra
     last = (units.groupBy("source")
             .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id", "text_key", "p")), asc=False)
                  .alias("units"))
-            .select(F.inline(_last_ones(F.col("units")))))
+            .select("source", F.inline(_last_ones(F.col("units")))))
     for part in done:
         last = last.unionByName(part)
     return last
@@ -166,8 +166,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     ``docs`` needs ``doc_id, text, source``.  Returns ``doc_id, text_key, source, size,
     source_size, target, copies, taken``, one row per document: size in words, taken is
     ``copies * size`` and copies never exceeds ``max_repeats``.  A null or empty text has
-    size 0 and no copies.  Rows that agree in id and text are one unit and get the
-    same copies.  The result depends on the rows alone, not on their order.
+    size 0 and no copies.  Rows that agree in id, text and source are one unit and
+    get the same copies.  The result depends on the rows alone, not on their order.
     """
     folder = run_folder(docs.sparkSession, "mix")
     sized = stored(docs.select(
@@ -186,10 +186,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
              .groupBy("source", "doc_id", "text_key")
              .agg(F.sum("size").alias("size"), F.first("p").alias("p")))
     extra = round_copies(units, folder)
-    extra = extra.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "extra")
+    extra = extra.select(F.col("source").alias("__source"), F.col("doc_id").alias("__id"),
+                         F.col("text_key").alias("__key"), "extra")
+    same = (F.col("source").eqNullSafe(F.col("__source")) & F.col("doc_id").eqNullSafe(F.col("__id"))
+            & (F.col("text_key") == F.col("__key")))
     copies = F.when(F.col("size") > 0, F.col("sure") + F.coalesce("extra", F.lit(0))).otherwise(0)
-    return (wanted.join(extra, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("text_key") == F.col("__key")),
-                        "left")
+    return (wanted.join(extra, same, "left")
             .withColumn("copies", copies)
             .select("doc_id", "text_key", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken")))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions.lookup import bounded_broadcast
-from voltaic.llm.common import run_folder, stored, text_key, unnest
+from voltaic.llm.common import before, in_parts, let, run_folder, stored, text_key, unnest
 from voltaic.sources.tables import read_table
 
 
@@ -142,25 +142,24 @@ _SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
 def _spans(text: str, rule: Rule, rank: int) -> Column:
     """All matches of a rule as spans, from the leftmost on, without overlaps.
 
-    The pieces between the matches and the matches themselves add up to the positions.
+    The lengths of the matches and of the pieces between them add up to the positions.
     """
     pattern = F.lit(rule.pattern)
-    matches = F.arrays_zip(
-        F.slice(F.split(text, rule.pattern, -1), 1, F.size(F.regexp_extract_all(text, pattern, F.lit(0)))).alias("gap"),
-        F.regexp_extract_all(text, pattern, F.lit(0)).alias("all"),
-        F.regexp_extract_all(text, pattern, F.lit(rule.value_group)).alias("value"))
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    lengths = F.arrays_zip(
+        F.transform(F.slice(F.split(text, rule.pattern, -1), 1, F.size(found)), F.length).alias("gap"),
+        F.transform(found, F.length).alias("all"),
+        F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.value_group)), F.length).alias("value"))
 
-    def step(state: Column, m: Column) -> Column:
-        start = state["at"] + F.length(m["gap"])
-        end = start + F.length(m["all"])
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"),
-                        end.alias("end"))
-        return F.struct(end.alias("at"), F.when(F.length(m["value"]) >= rule.min_value,
-                                                F.concat(state["spans"], F.array(span)))
-                        .otherwise(state["spans"]).alias("spans"))
+    def placed(m: Column) -> Column:
+        ends = before(F.transform(m, lambda x: x["gap"] + x["all"]), lambda a, b: a + b)
+        spans = F.zip_with(m, ends, lambda x, at: F.struct(
+            (at + x["gap"]).alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"),
+            (at + x["gap"] + x["all"]).alias("end"), x["value"].alias("value")))
+        return F.transform(F.filter(spans, lambda s: s["value"] >= rule.min_value), lambda s: F.struct(
+            s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end")))
 
-    return F.aggregate(matches, begin, step)["spans"]
+    return let(lengths, placed).cast(_SPANS)
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -190,18 +189,27 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def redact(text: str, spans: str, mark: str = "[secret]") -> Column:
-    """The text with every span replaced by ``mark``; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(s: Column, x: Column) -> Column:
-        fresh = x["start"] >= s["at"]
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"),
-                        F.when(fresh, F.concat(s["out"], F.substring(text, s["at"] + 1, x["start"] - s["at"]),
-                                               F.lit(mark))).otherwise(s["out"]).alias("out"))
-
-    done = F.aggregate(spans, start, step)
-    rest = F.substring(text, done["at"] + 1, F.length(text))
-    return F.when(F.size(spans) > 0, F.concat(done["out"], rest)).otherwise(F.col(text))
+    """The text with every span replaced by ``mark``; overlapping spans become one.
+
+    Reaching a character takes as long as there are characters before it, so the kept pieces of
+    many spans are cut from a section of the text that is cut out first.
+    """
+    def cut(ends: Column) -> Column:
+        pieces = F.filter(F.zip_with(spans, ends, lambda s, at: F.struct(at.alias("at"), s["start"].alias("to"))),
+                          lambda p: p["to"] >= p["at"])
+
+        def section(some: Column) -> Column:
+            first = some[0]["at"]
+            inside = F.substring(text, first + 1, F.element_at(some, -1)["to"] - first)
+            return let(inside, lambda t: F.transform(
+                some, lambda p: F.substring(t, p["at"] - some[0]["at"] + 1, p["to"] - p["at"])))
+
+        kept = F.flatten(F.transform(in_parts(pieces), section))
+        rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+        return F.array_join(F.concat(kept, F.array(rest)), mark)
+
+    ends = before(F.transform(spans, lambda s: s["end"]), F.greatest)
+    return F.when(F.size(spans) > 0, let(ends, cut)).otherwise(F.col(text))
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:

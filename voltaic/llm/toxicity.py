@@ -178,7 +178,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``toxic_sentences`` (spans in characters with their score).
 
     All columns of ``docs`` stay; earlier columns of these two names are replaced.  Null
-    and empty texts score 0.
+    and empty texts score 0, repeated rows the same.
     """
     ship_package_code()
     docs = docs.drop("toxicity", "toxic_sentences")

@@ -4,7 +4,7 @@ Unit vectors are cut in two halves, and each half is quantised on its own; a pai
 centroids is a cell.  The squared distance from a query to a cell's centroids is the
 sum of its halves' distances, so the cells can be visited from the nearest on: a heap
 holds the next pairs of two sorted lists.  A query visits cells until they hold a
-given share of all vectors; their vectors are reranked by exact cosine.
+given share of all vectors, and enough for a full answer; their vectors are reranked by exact cosine.
 
 Vectors without clusters need a large share for a good recall, which the default is set
 for; the share may be much lower on clustered data.
@@ -156,20 +156,22 @@ def _ranker(width: int, k: int) -> Callable[[Batches], Batches]:
 def nearest(vectors: DataFrame, queries: Column, k: int = 5, share: float = VISITED_SHARE) -> DataFrame:
     """The ``k`` nearest other vectors of each query, by cosine.
 
-    ``vectors`` needs ``vec_id, vector`` (vectors shorter than the longest take no part); ``queries`` is a condition on its
+    ``vectors`` needs ``vec_id, vector`` (vectors that don't have the most frequent length take no part); ``queries`` is a condition on its
     rows.  Returns ``query_id, rank, vec_id, score``, ties to the smaller id.  Unusable vectors take no
     part, nor do rows without id; rows with the query's own id are never its neighbours; repeated rows count once.
     """
     ship_package_code()
     schema = "query_id bigint, rank int, vec_id bigint, score double"
     vectors = vectors.where(F.col("vec_id").isNotNull() & usable("vector"))
-    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()
-    if not sample:
+    usual = (vectors.groupBy(F.size("vector").alias("width")).count()
+             .orderBy(F.desc("count"), F.desc("width")).first())
+    if usual is None:
         return vectors.sparkSession.createDataFrame([], schema)
-    width = max(len(r[0]) for r in sample)
+    width = usual["width"]
     vectors = vectors.where(F.size("vector") == width)
+    sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()
     folder = run_folder(vectors.sparkSession, "vector_search")
-    centroids = fit_centroids(_units(np.array([r[0] for r in sample if len(r[0]) == width], float)))
+    centroids = fit_centroids(_units(np.array([r[0] for r in sample], float)))
     coded = stored(vectors.dropDuplicates(["vec_id"]).select("vec_id", "vector").mapInArrow(
         _coder(centroids, width), "vec_id bigint, vector array<float>, cell int"), folder, "coded")
     # One row per cell at most; their number is fixed.
@@ -182,7 +184,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 5, share: float = VISI
     asked = coded.where(queries)
     packs = max(1, -(-asked.count() // BLOCK))
     visits = (asked.select("vec_id", "vector").mapInArrow(
-        _visitor(centroids, width, sizes, int(np.ceil(share * total))),
+        _visitor(centroids, width, sizes, max(k + 1, int(np.ceil(share * total)))),
         "vec_id bigint, vector array<float>, cells array<int>")
         .select("vec_id", "vector", F.explode("cells").alias("cell"))
         .groupBy("cell", F.pmod(F.xxhash64("vec_id"), F.lit(packs)).alias("pack"))
