@@ -29,6 +29,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return new_run_path(spark, f"llm/{job}")
 
 
+def bound_batches(spark: SparkSession, size: int = 8 << 20) -> None:
+    """Send rows to Python workers in batches of about ``size`` bytes at most.
+
+    By default only their number is limited, and ten thousand long rows are more than a worker can hold.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def text_key(text: Column | str) -> Column:
     """With the document id, tells rows apart whose ids repeat.
 

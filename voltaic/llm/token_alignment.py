@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions.shipping import ship_package_code
-from voltaic.llm.common import run_folder, stored
+from voltaic.llm.common import bound_batches, run_folder, stored
 from voltaic.llm.vocabularies import (
     BYTE_VOCABULARY,
     PIECE_VOCABULARY,
@@ -123,6 +123,7 @@ def align_tokens(docs: DataFrame, ranks: dict[bytes, int], model: bytes) -> Data
     byte.  Every row gets its own result, repeated ones too.
     """
     ship_package_code()
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(_aligner(ranks, model), ALIGNMENT)
 
 
