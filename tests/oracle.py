@@ -18,7 +18,7 @@ from voltaic.sources.tables import PROJECT_TABLES
 def duckdb_for(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in (*PROJECT_TABLES, "model_answers"):
+    for name in (*PROJECT_TABLES, "model_answers", "vehicle_signals"):
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
