@@ -103,15 +103,27 @@ def test_compare_providers_fans_out_to_available_providers(spark, sf_tiny):
     prompts = answers.load(spark, sf_tiny, "gateway_usage").select("prompt").distinct().count()
     offers = answers.load(spark, sf_tiny, "price_list").filter("available").count()
     assert out.count() == prompts * offers
+    assert out.columns == ["prompt", "provider", "model", "answer", "input_tokens", "output_tokens", "cost_usd"]
 
 
 def test_each_provider_gets_its_own_calls(spark, sf_tiny):
-    def named_error(prompts, max_tokens, system, provider, model):
-        raise RuntimeError(f"{provider}/{model}" + "." * 300)
-
-    rows = answers.compare_providers(spark, sf_tiny, named_error).select("provider", "model", "error").distinct().collect()
-    assert len(rows) > 1
-    assert all(r["error"] == f"{r['provider']}/{r['model']}" + "." * 300 for r in rows)
+    def named(prompts, max_tokens, system, provider, model):
+        import pandas as pd
+
+        if provider == "prov_a":
+            raise RuntimeError("made up for the test")
+        n = len(prompts)
+        return pd.DataFrame({"text": [f"{provider}/{model}"] * n, "prompt_tokens": [1000] * n,
+                             "completion_tokens": [0] * n, "error": [None] * n})
+
+    prices = {(r["provider"], r["model"]): float(r["cost_per_1k_in"])
+              for r in answers.load(spark, sf_tiny, "price_list").where("available").collect()}
+    rows = answers.compare_providers(spark, sf_tiny, named).drop("prompt").distinct().collect()
+    assert len(rows) == len(prices) > 1
+    for r in rows:
+        key = r["provider"], r["model"]
+        want = (None,) * 4 if key[0] == "prov_a" else ("/".join(key), 1000, 0, prices[key])
+        assert tuple(r)[2:] == want
 
 
 def test_generated_sql_reads_only_governed_views(spark, sf_tiny, tmp_path):

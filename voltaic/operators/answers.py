@@ -11,8 +11,7 @@ Arrow batches in ``mapInPandas``.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 
@@ -23,6 +22,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from voltaic.functions.columns import EDGE_ASCII_SPACE, EDGE_SPACE, is_filled, strip_space
 from voltaic.functions.shipping import ship_package_code
+from voltaic.operators.statements import refusal, register_views
 
 DATA_ROUTE, GENERAL_ROUTE = "data", "general"
 # Scorers of the answer evaluation, each a named set of guidelines.
@@ -309,32 +309,17 @@ STATEMENT_RESULT_SCHEMA = StructType([
 ])
 
 
-# Functions that call any JVM method, and the clause that builds names at run time.
-BARRED_WORDS = re.compile(r"\b(reflect|java_method|try_reflect|identifier)\b", re.IGNORECASE)
 # Statements whose results are held on the driver before they are written.
 STATEMENT_BATCH = 1000
 
 
-def _barred(session: SparkSession, text: str, views: Collection[str]) -> str | None:
-    """Why ``text`` may not run, or None: it may only read ``views``."""
-    if word := BARRED_WORDS.search(text):
-        return f"{word[0]} is not allowed"
-    plan = session._jsparkSession.sessionState().sqlParser().parsePlan(text).toString()
-    for name in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan):
-        # Other plain names are those of WITH clauses, unless the catalog has such a table.
-        if name.lower() not in views and ("," in name or "." in name or session.catalog.tableExists(name)):
-            return f"{name.replace(', ', '.')} is not a governed view"
-    return None
-
-
 def run_statements(statements: DataFrame, views: dict[str, DataFrame], folder: str, limit: int = 10,
                    parallel: int = 8) -> DataFrame:
     """Run each distinct accepted SELECT on the given views; keep up to ``limit`` rows.
 
     ``views`` must come from a session of their own (``spark.newSession()``): they are registered
     there, so runs for different principals never see each other's.  A
-    statement that reads a file or another table, or names one of ``BARRED_WORDS``, gets an error and no rows,
-    like one that fails.
+    statement that ``refusal`` turns down gets an error and no rows, like one that fails.
 
     Generated SQL can only be planned by the session, so each distinct text is submitted once from the driver
     as its own Spark job.  Its rows, cast to text, are written to the new
@@ -342,14 +327,11 @@ def run_statements(statements: DataFrame, views: dict[str, DataFrame], folder: s
     """
     spark = statements.sparkSession
     session = next(iter(views.values())).sparkSession
-    session.conf.set("spark.sql.runSQLOnFiles", "false")
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    names = {name.lower() for name in views}
+    register_views(session, views)
 
     def run(text: str):
         try:
-            if reason := _barred(session, text, names):
+            if reason := refusal(session, text, views):
                 return text, None, None, reason
             out = session.sql(text)
             cols = out.columns

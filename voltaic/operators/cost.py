@@ -185,6 +185,32 @@ def failover_report(chunks: DataFrame, routes: DataFrame, prices: DataFrame,
                  F.count_if(reason == "fallback").alias("to_fallback")))
 
 
+def routing_replay(ledger: DataFrame, routes: DataFrame, prices: DataFrame,
+                   primary: str = "prov_a", fallback: str = "prov_b") -> DataFrame:
+    """What all logged calls would cost under each routing table, per task.
+
+    Cost is linear in tokens, so tokens are summed per task first and only those sums are
+    repriced.  A provider charges its available model of lowest priority number.  Tasks without an available
+    route go to ``primary`` if that is available, else to ``fallback``, whose cost is null if it isn't either.
+    """
+    _, task_type = split_task(F.col("task"))
+    logged = typed_ledger(ledger).groupBy(empty_to_null(task_type).alias("task_type")).agg(
+        F.count(F.lit(1)).alias("calls"), F.sum("cost_usd").cast("double").alias("logged_cost_usd"),
+        F.sum("in_tok").alias("in_tok"), F.sum("out_tok").alias("out_tok"))
+    offers = prices.filter(F.col("available")).groupBy("provider").agg(F.min_by(
+        F.struct("model", "cost_per_1k_in", "cost_per_1k_out"), F.struct("priority", "model")).alias("price"))
+    primary_ok = offers.agg(F.count_if(F.col("provider") == primary) > 0).scalar()
+    route_sets = routes.agg(F.collect_set("route_set")).scalar()
+    choices = bounded_broadcast(route_choices(routes, prices).withColumnRenamed("task", "task_type"))
+    return (logged.withColumn("route_set", F.explode(route_sets))
+            .join(choices, ["route_set", "task_type"], "left")
+            .withColumn("provider", F.coalesce("route_provider", F.when(primary_ok, F.lit(primary)), F.lit(fallback)))
+            .join(bounded_broadcast(offers), "provider", "left")
+            .select("task_type", "route_set", "provider", F.col("price.model").alias("model"), "calls",
+                    "logged_cost_usd", token_cost(F.col("in_tok"), F.col("out_tok")).cast("double")
+                    .alias("replayed_cost_usd")))
+
+
 # ---------------------------------------------------------- ledger reports
 
 def _strategy(task: Column) -> Column:

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltaic.functions.columns import is_filled
-from voltaic.functions.lookup import bounded_broadcast, fits
+from voltaic.functions.lookup import bounded_broadcast
 from voltaic.operators import answers as ops
 from voltaic.operators import governance as gov
+from voltaic.operators.answer_store import answer_requests
 from voltaic.operators.models import offline_judge, offline_model
-from voltaic.plans.common import ANALYST, folder_key, load
+from voltaic.operators.statements import run_for_principals
+from voltaic.plans.common import ADMIN, ANALYST, folder_key, load
 from voltaic.session import new_run_path, use_utc, work_path
 
 
@@ -371,30 +375,60 @@ def question_answering_batch(spark: SparkSession, data_dir: str, who: gov.Princi
 
 def compare_providers(spark: SparkSession, data_dir: str, model_fn=offline_model,
                       max_tokens: int = 500) -> DataFrame:
-    """Send each distinct logged prompt to every available provider; tokens and cost side by side.
+    """Send each distinct logged prompt to every available provider; answers, tokens and cost side by side.
 
-    Prompts come from the gateway usage log.  Every prompt row is fanned
-    out to the available (provider, model) pairs of the price list, a
-    bounded lookup exploded from a scalar subquery, then priced.
-    ``model_fn`` gets ``provider`` and ``model`` with each call.
+    Prompts come from the gateway usage log.  ``model_fn`` gets ``provider`` and ``model`` with each
+    call.  A failed call keeps its row, without answer, tokens and cost.
     """
-    prices = load(spark, data_dir, "price_list")
-    offers = prices.filter(F.col("available")).select("provider", "model").distinct()
-    if not fits(offers):
-        raise ValueError("the price list offers too many available models to fan out to")
-    offer_list = offers.agg(F.collect_list(F.struct("provider", "model")).alias("o")).scalar()
+    offers = load(spark, data_dir, "price_list").filter(F.col("available")).select(
+        "provider", "model", "cost_per_1k_in", "cost_per_1k_out")
     prompts = load(spark, data_dir, "gateway_usage", ["prompt"]).distinct()
-    fanned = prompts.select("prompt", F.explode(offer_list).alias("offer")).select(
-        "prompt", F.col("offer.provider").alias("provider"), F.col("offer.model").alias("model"))
-    answered = ops.generate(fanned, "%s", ["prompt"], model_fn, keep=["provider", "model"],
-                            max_tokens=max_tokens, route=["provider", "model"])
-    calls = answered.select("provider", "model", "prompt",
-                            F.col("prompt_tokens").alias("input_tokens"),
-                            F.col("completion_tokens").alias("output_tokens"), "error")
-    priced = calls.join(bounded_broadcast(prices.select("provider", "model", "cost_per_1k_in",
-                                                        "cost_per_1k_out")),
-                        ["provider", "model"], "left")
-    cost = (F.col("input_tokens").cast("decimal(20,0)") * F.col("cost_per_1k_in")
-            + F.col("output_tokens").cast("decimal(20,0)") * F.col("cost_per_1k_out")) / 1000
-    return priced.select("prompt", "provider", "model", "input_tokens", "output_tokens",
-                         cost.cast("double").alias("cost_usd"), "error")
+    # Every pair is wanted here; it is one call each.
+    answered = ops.generate(prompts.crossJoin(bounded_broadcast(offers)), "%s", ["prompt"], model_fn,
+                            keep=offers.columns, max_tokens=max_tokens, route=["provider", "model"])
+    fine = F.col("error").isNull()
+    tokens_in, tokens_out = F.when(fine, F.col("prompt_tokens")), F.when(fine, F.col("completion_tokens"))
+    cost = (tokens_in.cast("decimal(20,0)") * F.col("cost_per_1k_in")
+            + tokens_out.cast("decimal(20,0)") * F.col("cost_per_1k_out")) / 1000
+    return answered.select("prompt", "provider", "model", F.when(fine, F.col("text")).alias("answer"),
+                           tokens_in.alias("input_tokens"), tokens_out.alias("output_tokens"),
+                           cost.cast("double").alias("cost_usd"))
+
+
+def answers_from_store(spark: SparkSession, data_dir: str, model_fn=offline_model, model: str = "offline",
+                       max_tokens: int = 500, system: str | None = None, store: str | None = None) -> DataFrame:
+    """Answers to all gateway requests; a request that was ever answered is not sent again.
+
+    The store lasts between runs.  By default it lies below the shared folder.
+    """
+    requests = load(spark, data_dir, "gateway_payload", ["request_id", "logged_ms", "request"])
+    return answer_requests(requests, store or work_path(spark, "tables", "answer_store"), model_fn, model,
+                           max_tokens, system)
+
+
+GOVERNED_READINGS = """
+SELECT t.location, f.model, count(*) AS readings, count(DISTINCT t.vehicle_id) AS vehicles
+FROM telemetry t LEFT JOIN fleet f ON t.vehicle_id = f.vehicle_id
+GROUP BY t.location, f.model"""
+
+
+def governed_sql_by_principal(spark: SparkSession, data_dir: str, statement: str = GOVERNED_READINGS,
+                              principals: Mapping[str, gov.Principal] = MappingProxyType(
+                                  {"admin": ADMIN, "analyst": ANALYST})) -> DataFrame:
+    """One SQL statement over telemetry and fleet, as each principal may see them.
+
+    A statement that reads anything else or runs code outside SQL is refused.
+    """
+    views = {name: governed_views(spark, data_dir, who) for name, who in principals.items()}
+    return run_for_principals(statement, {name: {table: seen[table] for table in ("telemetry", "fleet")}
+                                          for name, seen in views.items()})
+
+
+GOVERNED_SQL_BY_PRINCIPAL_SQL = """
+WITH seen AS (
+  SELECT 'admin' AS principal, location, vehicle_id FROM telemetry
+  UNION ALL SELECT 'analyst', location, 'VH-***' FROM telemetry WHERE location = '東京')
+SELECT principal, location, model, count(*) AS readings, count(DISTINCT s.vehicle_id) AS vehicles
+FROM seen s LEFT JOIN fleet f ON s.vehicle_id = f.vehicle_id
+GROUP BY principal, location, model
+"""

@@ -349,3 +349,36 @@ SELECT request_id,
        CAST(CAST(round(cost, 6) AS DECIMAL(18,6)) AS VARCHAR) AS cost_usd
 FROM priced
 """
+
+
+def routing_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of all logged calls under each routing table, per task."""
+    return ops.routing_replay(load(spark, data_dir, "cost_ledger"), load(spark, data_dir, "task_routes"),
+                              load(spark, data_dir, "price_list"))
+
+
+ROUTING_REPLAY_SQL = f"""
+WITH {TYPED_LEDGER_CTE},
+logged AS (
+  SELECT nullif(CASE WHEN starts_with(task, 'costfirst:') THEN substr(task, 11) ELSE task END, '') AS task_type,
+         count(*) AS calls, CAST(sum(cost_usd) AS DOUBLE) AS logged_cost_usd, sum(in_tok) AS i, sum(out_tok) AS o
+  FROM typed GROUP BY 1),
+offers AS (
+  SELECT provider, arg_min(model, (priority, model)) AS model, arg_min(cost_per_1k_in, (priority, model)) AS c_in,
+         arg_min(cost_per_1k_out, (priority, model)) AS c_out
+  FROM price_list WHERE available GROUP BY provider),
+choices AS (
+  SELECT route_set, task, arg_min(provider, pos) AS provider
+  FROM (SELECT route_set, task, unnest(providers) AS provider, generate_subscripts(providers, 1) AS pos
+        FROM task_routes)
+  WHERE provider IN (SELECT provider FROM offers) GROUP BY route_set, task),
+routed AS (
+  SELECT l.*, s.route_set, coalesce(c.provider, CASE WHEN EXISTS (SELECT 1 FROM offers WHERE provider = 'prov_a')
+                                                     THEN 'prov_a' ELSE 'prov_b' END) AS provider
+  FROM logged l CROSS JOIN (SELECT DISTINCT route_set FROM task_routes) s
+  LEFT JOIN choices c ON c.route_set = s.route_set AND c.task = l.task_type)
+SELECT task_type, route_set, provider, model, calls, logged_cost_usd,
+       CAST(i AS DOUBLE) / 1000 * CAST(c_in AS DOUBLE) + CAST(o AS DOUBLE) / 1000 * CAST(c_out AS DOUBLE)
+         AS replayed_cost_usd
+FROM routed LEFT JOIN offers USING (provider)
+"""
