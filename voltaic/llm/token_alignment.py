@@ -43,8 +43,8 @@ from voltaic.sources.tables import read_table
 # Bytes of text that one pointer pair of the state vector works through, at most.
 STRETCH = 1024
 
-_IDS = pa.list_(pa.int32())
-ALIGNMENT = "doc_id bigint, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+_LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+ALIGNMENT = "doc_id bigint, " + ", ".join(f"{c} binary" for c in _LISTS)
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -75,9 +75,19 @@ def merge_ends(a_ends: np.ndarray, b_ends: np.ndarray, text_ends: np.ndarray) ->
     return np.sort(np.concatenate(a_links)), np.sort(np.concatenate(b_links))
 
 
-def _lists(values: np.ndarray, counts: list[int]) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()),
-                                    pa.array(values.astype(np.int32)))
+def _pack(values: np.ndarray, counts: np.ndarray | list[int]) -> pa.Array:
+    """Lists of whole numbers, one after the other in ``values``, as four little-endian bytes each."""
+    ends = np.append(0, np.cumsum(counts)).astype(np.int32) * 4
+    return pa.Array.from_buffers(pa.binary(), len(counts),
+                                 [None, pa.py_buffer(ends), pa.py_buffer(values.astype("<i4"))])
+
+
+def unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a packed column, and where each row's begin (one place more than rows)."""
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    values = np.frombuffer(data, "<i4", (ends[-1] - ends[0]) // 4, ends[0]) if data else np.empty(0)
+    return values.astype(np.int64), (ends - ends[0]) // 4
 
 
 def _aligner(ranks: dict[bytes, int], model: bytes) -> Callable[[Batches], Batches]:
@@ -106,9 +116,8 @@ def _aligner(ranks: dict[bytes, int], model: bytes) -> Callable[[Batches], Batch
                 a_links, b_links = merge_ends(a_ends, b_ends, np.unique(a_ends[last[last > 0] - 1]))
                 groups = np.diff(np.searchsorted(a_links, last), prepend=0)
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], _lists(a, n_a), _lists(b, n_b), _lists(np.diff(a_links, prepend=-1), groups),
-                     _lists(np.diff(b_links, prepend=-1), groups)],
-                    ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
+                    [part["doc_id"], _pack(a, n_a), _pack(b, n_b), _pack(np.diff(a_links, prepend=-1), groups),
+                     _pack(np.diff(b_links, prepend=-1), groups)], ["doc_id", *_LISTS])
 
     return align
 
@@ -119,7 +128,8 @@ def align_tokens(docs: DataFrame, ranks: dict[bytes, int], model: bytes) -> Data
     ``docs`` needs ``doc_id, text``.  Side A is the byte-level vocabulary ``ranks``, side B the piece model
     ``model`` (the file's content), which puts a blank before the text; A gets that blank too.  Returns
     ``doc_id, a_ids, b_ids, a_sizes, b_sizes``: all tokens in order, and how many of them each group
-    takes.  Null and empty texts have none, nor has a text that a side doesn't give back byte for
+    takes.  These lists are packed as four little-endian bytes per number (``unpack``), which Spark passes on
+    without touching each one.  Null and empty texts have none, nor has a text that a side doesn't give back byte for
     byte.  Every row gets its own result, repeated ones too.
     """
     ship_package_code()
@@ -127,9 +137,10 @@ def align_tokens(docs: DataFrame, ranks: dict[bytes, int], model: bytes) -> Data
     return docs.select("doc_id", "text").mapInArrow(_aligner(ranks, model), ALIGNMENT)
 
 
-def _linked(ids: pa.Array, sizes: pa.Array) -> np.ndarray:
-    """Ids of the last token of each group, over all rows of a batch."""
-    return np.asarray(ids.flatten())[np.cumsum(np.asarray(sizes.flatten()), dtype=np.int64) - 1].astype(np.int64)
+def _linked(batch: pa.RecordBatch) -> np.ndarray:
+    """The pairs of last tokens of all groups of a batch, as one number each."""
+    a, b, a_sizes, b_sizes = (unpack(batch[c])[0] for c in _LISTS)
+    return a[np.cumsum(a_sizes) - 1] << 32 | b[np.cumsum(b_sizes) - 1]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -137,8 +148,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            pairs, times = np.unique(_linked(batch["a_ids"], batch["a_sizes"]) << 32
-                                     | _linked(batch["b_ids"], batch["b_sizes"]), return_counts=True)
+            pairs, times = np.unique(_linked(batch), return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)),
                  pa.array(times.astype(np.int64))], ["a_id", "b_id", "links"])
@@ -176,14 +186,11 @@ def summarize(aligned: DataFrame, counts: pa.Table) -> DataFrame:
     def describe(batches: Batches) -> Batches:
         spelled = np.empty(0, object)
         for batch in batches:
-            ids = [np.asarray(batch[c].flatten()).astype(np.int64) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
-            ends = [np.append(0, np.cumsum(batch[c].value_lengths().to_numpy()))
-                    for c in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
+            ids, ends = zip(*(unpack(batch[c]) for c in _LISTS), strict=True)
             largest = int(max(ids[0].max(initial=0), ids[1].max(initial=0)))
             if 3 * largest >= len(spelled):
                 spelled = np.array([b"%d%c" % (i, sign) for i in range(2 * largest + 1) for sign in b",|;"], object)
-            place = np.searchsorted(pairs, _linked(batch["a_ids"], batch["a_sizes"]) << 32
-                                    | _linked(batch["b_ids"], batch["b_sizes"]))
+            place = np.searchsorted(pairs, _linked(batch))
             sums = np.append(0, np.cumsum(times[place]))[ends[2]]
             bests = np.append(0, np.cumsum(best[place]))[ends[2]]
             digests = [hashlib.sha256(spell_groups(*(x[e[i]:e[i + 1]] for x, e in zip(ids, ends, strict=True)),
