@@ -18,6 +18,7 @@ import json
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -46,13 +47,15 @@ def url_key(url: str | None) -> str:
     return quote(f"{host}){parts.path or '/'}{query}", safe=",)/?&=%")
 
 
-def _record(row: dict) -> bytes:
+def _record(row: dict, date: str) -> bytes:
     """One WARC record; header values can't hold line breaks."""
     data = (row["html"] or "").encode()
     response = row["refers_to"] is None
     head = {
         "WARC-Type": "response" if response else "revisit",
         "WARC-Record-ID": f"<urn:page:{row['page_id']}>",
+        "WARC-Date": date,
+        "Content-Type": "text/html; charset=utf-8",
         "WARC-Target-URI": quote(row["url"] or "", safe=":/?&=#%+,;@!$'()*~[]"),
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(bytes.fromhex(row['digest'])).decode()}",
         "X-Payload-Length": str(len(data)),
@@ -66,7 +69,7 @@ def _record(row: dict) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + data + b"\r\n\r\n"
 
 
-def _writer(folder: str) -> Callable[[Batches], Batches]:
+def _writer(folder: str, date: str) -> Callable[[Batches], Batches]:
     def write(batches: Batches) -> Batches:
         out, name, at = None, f"{uuid.uuid4().hex}.warc.gz", 0
         try:
@@ -78,7 +81,7 @@ def _writer(folder: str) -> Callable[[Batches], Batches]:
                         files.create_dir(root, recursive=True)
                         out = files.open_output_stream(f"{root}/{name}", compression=None)
                     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-                    member = packer.compress(_record(row)) + packer.flush()
+                    member = packer.compress(_record(row, date)) + packer.flush()
                     out.write(member)
                     lines.append({"key": url_key(row["url"]), "file": name, "offset": at, "length": len(member)})
                     at += len(member)
@@ -127,7 +130,8 @@ def write_archive(pages: DataFrame, folder: str, min_revisit: int = MIN_REVISIT_
     least = pages.where(F.octet_length(text) >= min_revisit).groupBy("digest").agg(F.min("page_id").alias("least"))
     rows = (pages.join(least, "digest", "left")
             .withColumn("refers_to", F.when(F.col("page_id") != F.col("least"), F.col("least"))).drop("least"))
-    lines = stored(rows.mapInArrow(_writer(f"{_location(folder)}/warc"),
+    date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
+    lines = stored(rows.mapInArrow(_writer(f"{_location(folder)}/warc", date),
                                    "key string, file string, offset bigint, length bigint"), folder, "lines")
     index = lines.repartitionByRange("key", "file", "offset").sortWithinPartitions("key", "file", "offset")
     return stored(index.mapInArrow(_packed, "first_key string, last_key string, block binary"), folder, "index")
