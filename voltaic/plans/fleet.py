@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from voltaic.operators import fleet as ops
+from voltaic.operators.forecast import forecast_energy
 from voltaic.plans.common import TELEMETRY_SQL_COLUMNS, dround, load, utc
 
 TRIP_COLUMNS = ("trip_id", "vehicle_id", "trip_date", "distance_km", "energy_kwh",
@@ -365,3 +366,10 @@ SELECT vehicle_id, model, {dround('pct', 1)} AS battery_pct,
        {dround('eff', 3)} AS efficiency_kwh_per_km
 FROM j
 """
+
+
+def trip_energy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The energy that each trip of the last two weeks was to need, from what was known before departure."""
+    return forecast_energy(load(spark, data_dir, "trips", ["trip_id", "vehicle_id", "trip_date", "distance_km",
+                                                          "energy_kwh"]),
+                           load(spark, data_dir, "fleet", ["vehicle_id", "model"]))
