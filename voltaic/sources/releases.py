@@ -53,8 +53,8 @@ def _files(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
-def _latest(spark: SparkSession, root: str) -> tuple[int, dict]:
-    """Number and table list of the newest release; 0 and nothing before the first."""
+def newest(spark: SparkSession, root: str) -> tuple[int, dict]:
+    """Number of the newest release below ``root`` and what it consists of; 0 and nothing before the first."""
     files, folder = _files(spark, f"{root}/releases")
     names = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
     number = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
@@ -63,8 +63,8 @@ def _latest(spark: SparkSession, root: str) -> tuple[int, dict]:
     return number, json.loads(spark.read.text(f"{root}/releases/{number}.json", wholetext=True).first()[0])
 
 
-def _switch(spark: SparkSession, root: str, number: int, tables: Mapping[str, dict]) -> None:
-    """Make ``tables`` release ``number``, unless another run was faster."""
+def switch(spark: SparkSession, root: str, number: int, tables: Mapping[str, dict]) -> None:
+    """Make ``tables`` release ``number`` of ``root``, unless another run was faster."""
     files, target = _files(spark, f"{root}/releases/{number}.json")
     _, draft = _files(spark, f"{root}/releases/{uuid.uuid4().hex}.draft")
     out = files.create(draft, False)
@@ -90,7 +90,7 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], sho
     A note on a missing table or column is an error, and nothing is published.  ``check`` gets every written table
     before the switch and may raise an error to the same effect.  Returns rows per table and outcome.
     """
-    number, before = _latest(spark, root)
+    number, before = newest(spark, root)
     notes = notes or {}
     unknown = sorted(set(notes) - set(tables))
     if unknown:
@@ -110,20 +110,20 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame], sho
         counts[name] = {r[OUTCOME]: r["count"] for r in _rows(spark, listed[name]).groupBy(OUTCOME).count().collect()}
         if check:
             check(name, _rows(spark, listed[name]).drop(OUTCOME))
-    _switch(spark, root, number + 1, listed)
+    switch(spark, root, number + 1, listed)
     return counts
 
 
 def annotate(spark: SparkSession, root: str, notes: Mapping[str, Notes]) -> None:
     """Add comments and tags to the published tables, which stay as they are."""
-    number, tables = _latest(spark, root)
+    number, tables = newest(spark, root)
     for name, added in notes.items():
         if name not in tables:
             raise ValueError(f"{root} has no published table {name}")
         merged = Notes.from_dict(tables[name]["notes"]).updated(added)
         _check_notes(name, StructType.fromJson(json.loads(tables[name]["schema"])).names, merged)
         tables[name]["notes"] = merged.to_dict()
-    _switch(spark, root, number + 1, tables)
+    switch(spark, root, number + 1, tables)
 
 
 def _rows(spark: SparkSession, listed: Mapping) -> DataFrame:
@@ -137,7 +137,7 @@ def published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     A view made from such a table shows the comments in ``DESCRIBE``.
     """
     found = {}
-    for name, listed in _latest(spark, root)[1].items():
+    for name, listed in newest(spark, root)[1].items():
         notes = Notes.from_dict(listed["notes"])
         df = apply_tags(_rows(spark, listed).where(F.col(OUTCOME).isin(listed["shown"])).drop(OUTCOME), notes.tags)
         for c in df.columns:
@@ -150,4 +150,4 @@ def published(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 def held_back(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The rows that the newest release keeps from readers, with the reason in ``release_outcome``."""
     return {name: _rows(spark, listed).where(~F.col(OUTCOME).isin(listed["shown"]))
-            for name, listed in _latest(spark, root)[1].items()}
+            for name, listed in newest(spark, root)[1].items()}
