@@ -152,3 +152,19 @@ def test_generated_sql_reads_only_governed_views(spark, sf_tiny, tmp_path):
         assert not spark.catalog.tableExists("telemetry")
     finally:
         spark.sql("DROP TABLE beside_the_views")
+
+
+def test_statement_results_keep_order_columns_and_errors(spark, scratch):
+    seen = spark.newSession().createDataFrame([(i, None if i == 29 else f"v{i}") for i in range(30)], "n int, v string")
+    texts = ["SELECT n, v, v FROM readings ORDER BY n DESC", "SELECT n FROM readings WHERE n > 99", "SELECT x FROM readings",
+             "SELECT raise_error('made up for the test') FROM readings"]
+    statements = spark.createDataFrame([(t,) for t in [*texts, texts[0], None]], "sql string")
+    ran = answers.ops.run_statements(statements, {"readings": seen}, f"{scratch}/statements", limit=3)
+    rows = ran.collect()
+    found = {r["sql"]: r for r in rows}
+    assert len(rows) == 6 and found[None]["error"] is None
+    assert found[texts[0]]["columns"] == ["n", "v", "v"] and found[texts[0]]["error"] is None
+    assert found[texts[0]]["rows"] == [["29", None, None], ["28", "v28", "v28"], ["27", "v27", "v27"]]
+    assert found[texts[1]]["rows"] == [] and found[texts[1]]["error"] == "no rows"
+    assert found[texts[2]]["rows"] is None and found[texts[2]]["error"]
+    assert found[texts[3]]["rows"] is None and found[texts[3]]["error"]

@@ -309,7 +309,7 @@ STATEMENT_RESULT_SCHEMA = StructType([
 ])
 
 
-# Statements whose results are held on the driver before they are written.
+# Statements submitted before the errors among them are written.
 STATEMENT_BATCH = 1000
 
 
@@ -322,35 +322,41 @@ def run_statements(statements: DataFrame, views: dict[str, DataFrame], folder: s
     statement that ``refusal`` turns down gets an error and no rows, like one that fails.
 
     Generated SQL can only be planned by the session, so each distinct text is submitted once from the driver
-    as its own Spark job.  Its rows, cast to text, are written to the new
-    shared ``folder`` batch by batch.
+    as its own Spark job.  The job itself writes its rows, cast to text, below the new shared ``folder``; only
+    errors pass through the driver.
     """
     spark = statements.sparkSession
     session = next(iter(views.values())).sparkSession
     register_views(session, views)
 
-    def run(text: str):
+    def run(numbered: tuple[int, str]) -> tuple | None:
+        number, text = numbered
         try:
             if reason := refusal(session, text, views):
                 return text, None, None, reason
             out = session.sql(text)
-            cols = out.columns
             # Positions, not names: generated SQL may repeat a column name.
-            named = out.toDF(*[f"c{i}" for i in range(len(cols))])
-            rows = named.select([F.col(c).cast("string") for c in named.columns]).limit(limit).collect()
-            return text, cols, [list(r) for r in rows], None if rows else "no rows"
+            named = out.toDF(*[f"c{i}" for i in range(len(out.columns))])
+            (named.select(F.array(*[F.col(c).cast("string") for c in named.columns]).alias("row")).limit(limit)
+             .agg(F.collect_list("row").alias("rows"))
+             .select(F.lit(text).alias("sql"), F.array(*map(F.lit, out.columns)).alias("columns"), "rows",
+                     F.when(F.size("rows") == 0, "no rows").alias("error"))
+             .write.parquet(f"{folder}/results/{number}"))
         except Exception as exc:  # a bad statement is a result, not a failure of the job
             return text, None, None, str(exc).strip() or type(exc).__name__
+        return None
 
-    spark.createDataFrame([], STATEMENT_RESULT_SCHEMA).write.parquet(folder)
-    texts = (r["sql"] for r in statements.where("sql is not null").select("sql").distinct().toLocalIterator())
+    errors = f"{folder}/errors"
+    spark.createDataFrame([], STATEMENT_RESULT_SCHEMA).write.parquet(errors)
+    texts = enumerate(r["sql"] for r in statements.where("sql is not null").select("sql").distinct().toLocalIterator())
     # Each statement is a small independent job; submitting them from a few
     # threads lets the scheduler overlap them.
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         while batch := list(islice(texts, STATEMENT_BATCH)):
-            (spark.createDataFrame(list(pool.map(run, batch)), STATEMENT_RESULT_SCHEMA)
-             .write.mode("append").parquet(folder))
-    return statements.join(spark.read.schema(STATEMENT_RESULT_SCHEMA).parquet(folder), "sql", "left")
+            if failed := [result for result in pool.map(run, batch) if result]:
+                spark.createDataFrame(failed, STATEMENT_RESULT_SCHEMA).write.mode("append").parquet(errors)
+    results = spark.read.schema(STATEMENT_RESULT_SCHEMA).option("recursiveFileLookup", True).parquet(folder)
+    return statements.join(results, "sql", "left")
 
 
 # ---------------------------------------------------------- model calls
