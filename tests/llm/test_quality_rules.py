@@ -47,6 +47,12 @@ def test_counts_match_a_plain_version(spark, model):
         assert got == plain(texts[row["doc_id"]]), texts[row["doc_id"]]
 
 
+def test_script_counts_every_letter():
+    assert quality_rules.script(("д" + "a" * 99) * 100) == "latin"
+    assert quality_rules.script(" " * 500 + "д1") == "cyrillic"
+    assert quality_rules.script("12 …") == quality_rules.script("") == "none"
+
+
 def sentences(rng, n):
     known = ("the river runs past old houses where people often meet to talk about weather work and their children "
              "while boats carry stone timber and fruit from distant towns to busy markets every morning").split()

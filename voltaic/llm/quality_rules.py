@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -74,12 +75,12 @@ def plain_counts(text: str) -> tuple[int, int, int, int, int]:
 
 
 def script(text: str) -> str:
-    """The script of most letters among every hundredth or so character, such as ``latin``; none without letters."""
+    """The script of most letters, such as ``latin``; ``none`` without letters."""
     seen: dict[str, int] = {}
-    for c in text[::max(1, len(text) // 100)]:
+    for c, times in Counter(text).items():
         if c.isalpha():
             name = unicodedata.name(c, "other").split()[0].split("-")[0].lower()
-            seen[name] = seen.get(name, 0) + 1
+            seen[name] = seen.get(name, 0) + times
     return max(sorted(seen), key=seen.__getitem__, default="none")
 
 
