@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 
@@ -54,6 +55,22 @@ def test_search_equals_a_plain_one(spark, odd_dir, scratch, monkeypatch, probes)
     check(found, searched([tuple(r) for r in documents.collect()], [tuple(r) for r in questions.collect()], 5))
 
 
+@pytest.mark.parametrize("probes", [ds.PROBES, 3])
+def test_search_for_very_many_questions(spark, odd_dir, scratch, monkeypatch, probes):
+    monkeypatch.setattr(ds, "TABLE", 0)
+    test_search_equals_a_plain_one(spark, odd_dir, scratch, monkeypatch, probes)
+
+
+def test_few_questions_move_only_their_best_passages():
+    terms = pa.table({"question_id": [1, 1, 2], "word": ["a", "b", "a"], "weight": [0.0, 2.0, 0.0]})
+    passages = pa.RecordBatch.from_pydict({"text_key": [f"t{i}" for i in range(1000)], "passage": [0] * 1000,
+                                           "first_doc": range(1000), "words": [["a", "c"]] * 999 + [["b"]]})
+    found = [r for part in ds._scorer(terms, 3)(iter([passages] * 2)) for r in part.to_pylist()]
+    assert len(found) <= 12
+    assert sorted(r["first_doc"] for r in found if r["question_id"] == 1)[-1] == 999
+    assert {r["first_doc"] for r in found if r["question_id"] == 2} == {0, 1, 2}
+
+
 def test_copies_ties_and_odd_texts(spark, scratch):
     documents = [(i, "same Words here") for i in range(30, 10, -1)] + [(1, None), (2, ""), (3, "…!"), (4, "हिन्दी ½ x1"),
                  (5, "w " * 450 + "end."), (5, "w " * 450 + "end."), (6, "same other")]

@@ -7,11 +7,16 @@ one leaves a text that no document has any more.  A search counts each passage a
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from voltaic.functions.lookup import bounded_broadcast
+from voltaic.functions.lookup import LOOKUP_MAX_ROWS, bounded_broadcast
+from voltaic.functions.shipping import ship_package_code
 from voltaic.operators.answer_store import answer_requests
 from voltaic.operators.answers import ModelFn
 from voltaic.sources.releases import OUTCOME, newest, publish, published, switch
@@ -24,6 +29,10 @@ ENTRIES = "text_key string, passage int, text string, words array<string>"
 STALE_SHARE = 0.2
 # Passages looked at per question to find out how good the best ones are at least.
 PROBES = 10_000
+# Up to so many pairs of question and asked word, each task scores its passages against all questions at once.
+TABLE = 1 << 23
+# Pairs of passage and asked word worked on at a time.
+HELD = 1 << 22
 # More than rounding scores to 6 places can change.
 SLACK = 1e-5
 
@@ -112,32 +121,79 @@ def _candidates(terms: DataFrame, hits: DataFrame, k: int) -> DataFrame:
             .where(F.col("score") >= F.col("needed") - SLACK).select("question_id", "text_key", "passage"))
 
 
+def _scorer(terms: pa.Table, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Scores passages against all questions; passes on those that may be among a question's best ``k``."""
+    questions, words = (pc.unique(terms[c].combine_chunks()) for c in ("question_id", "word"))
+    weights = np.zeros((len(words), len(questions)))
+    # A word that all passages hold weighs nothing, but is shared all the same.
+    weights[pc.index_in(terms["word"], words).to_numpy(), pc.index_in(terms["question_id"], questions).to_numpy()] = (
+        np.maximum(terms["weight"].to_numpy(), 1e-12))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        floor, step = np.zeros(len(questions)), max(1, HELD // max(1, len(words), len(questions)))
+        for batch in batches:
+            # Of equal scores, the first ones count.
+            batch = batch.take(pc.sort_indices(batch, [("first_doc", "ascending"), ("passage", "ascending")]))
+            for at in range(0, len(batch), step):
+                part = batch.slice(at, step)
+                row = np.repeat(np.arange(len(part)), part["words"].value_lengths().to_numpy())
+                number = pc.index_in(part["words"].flatten(), words)
+                held = np.zeros((len(part), len(words)))
+                held[row[number.is_valid().to_numpy(zero_copy_only=False)], number.drop_null().to_numpy()] = 1
+                scores = held @ weights
+                best = np.argsort(-scores.round(6), axis=0, kind="stable")[:k]
+                values = np.take_along_axis(scores, best, axis=0)
+                keep = (values > 0) & (values.round(6) >= floor)
+                if len(best) == k:
+                    floor = np.maximum(floor, values[-1].round(6))
+                found = part.select(["text_key", "passage", "first_doc"]).take(pa.array(best[keep]))
+                yield pa.RecordBatch.from_arrays(
+                    [questions.take(pa.array(np.nonzero(keep)[1])), *found.columns, pa.array(values[keep])],
+                    ["question_id", *found.schema.names, "score"])
+
+    return score
+
+
 def search(index: DataFrame, documents: DataFrame, questions: DataFrame, work: str, k: int = 5) -> DataFrame:
     """``question_id, rank, doc_id, passage, score, text``: the ``k`` passages that fit each question best.
 
     The score adds up ln(all passages / passages with the word) over the distinct words that question and passage
     share, rounded to 6 places.  Ties go to the smaller ``doc_id``, then the earlier passage.  Passages that share
     no word are never returned.  ``questions`` needs ``question_id`` (unique) and ``text``.  ``work`` is a new folder
-    for where the questions' words occur.
+    for where the words of very many questions occur; few questions are scored where the passages are read.
     """
     docs = keyed(documents).select("text_key", "doc_id")
     held = docs.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_doc"))
     asked = questions.select("question_id", F.explode(words_of(F.col("text"))).alias("word"))
     passages = index.where("passage is not null").join(held, "text_key")
     total = passages.agg(F.sum("copies")).first()[0] or 0
-    (passages.select("text_key", "passage", "copies", "first_doc", F.explode("words").alias("word"))
-     .join(bounded_broadcast(asked.select("word").distinct()), "word", "left_semi").write.parquet(work))
-    hits = index.sparkSession.read.parquet(work)
+    hits = (passages.select("text_key", "passage", "copies", "first_doc", F.explode("words").alias("word"))
+            .join(bounded_broadcast(asked.select("word").distinct()), "word", "left_semi"))
+    sizes = asked.agg(F.count_distinct("question_id"), F.count_distinct("word")).first()
+    few = sizes[0] * sizes[1] <= TABLE
+    if not few:
+        hits.write.parquet(work)
+        hits = index.sparkSession.read.parquet(work)
     found_in = hits.groupBy("word").agg(F.sum("copies").alias("found_in"))
     terms = asked.join(found_in, "word").withColumn("weight", F.log(F.lit(float(total)) / F.col("found_in")))
-    scored = (_candidates(terms, hits, k).join(hits, ["text_key", "passage"]).join(terms, ["question_id", "word"])
-              .groupBy("question_id", "text_key", "passage", "first_doc")
-              .agg(F.round(F.sum("weight"), 6).alias("score")))
+    if few:
+        ship_package_code()
+        kinds = dict(asked.dtypes) | dict(passages.dtypes) | {"score": "double"}
+        scored = passages.select("text_key", "passage", "first_doc", "words").mapInArrow(
+            _scorer(terms.select("question_id", "word", "weight").toArrow(), k),
+            ", ".join(f"{c} {kinds[c]}" for c in ("question_id", "text_key", "passage", "first_doc", "score")))
+        scored = scored.withColumn("score", F.round("score", 6))
+    else:
+        scored = (_candidates(terms, hits, k).join(hits, ["text_key", "passage"]).join(terms, ["question_id", "word"])
+                  .groupBy("question_id", "text_key", "passage", "first_doc")
+                  .agg(F.round(F.sum("weight"), 6).alias("score")))
     best = _first(scored, k, ["question_id"], [F.desc("score"), F.asc("first_doc"), F.asc("passage")], "place")
     # A text may be held by very many documents; the first k of them are enough.
     holders = _first(docs, k, ["text_key"], [F.asc("doc_id")], "copy")
     ranked = _first(best.join(holders, "text_key"), k, ["question_id"],
                     [F.desc("score"), F.asc("doc_id"), F.asc("passage")], "rank")
+    if k * sizes[0] <= LOOKUP_MAX_ROWS:
+        ranked = F.broadcast(ranked)  # so that the index's texts stay where they are
     return (ranked.join(index.select("text_key", "passage", "text"), ["text_key", "passage"])
             .select("question_id", "rank", "doc_id", F.col("passage").cast("bigint").alias("passage"), "score", "text"))
 
