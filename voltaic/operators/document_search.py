@@ -123,13 +123,13 @@ def _candidates(terms: DataFrame, hits: DataFrame, k: int) -> DataFrame:
 
 def _scorer(terms: pa.Table, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Scores passages against all questions; passes on those that may be among a question's best ``k``."""
-    questions, words = (pc.unique(terms[c].combine_chunks()) for c in ("question_id", "word"))
-    weights = np.zeros((len(words), len(questions)))
-    # A word that all passages hold weighs nothing, but is shared all the same.
-    weights[pc.index_in(terms["word"], words).to_numpy(), pc.index_in(terms["question_id"], questions).to_numpy()] = (
-        np.maximum(terms["weight"].to_numpy(), 1e-12))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        questions, words = (pc.unique(terms[c].combine_chunks()) for c in ("question_id", "word"))
+        weights = np.zeros((len(words), len(questions)))
+        # A word that all passages hold weighs nothing, but is shared all the same.
+        at = pc.index_in(terms["word"], words).to_numpy(), pc.index_in(terms["question_id"], questions).to_numpy()
+        weights[at] = np.maximum(terms["weight"].to_numpy(), 1e-12)
         floor, step = np.zeros(len(questions)), max(1, HELD // max(1, len(words), len(questions)))
         for batch in batches:
             # Of equal scores, the first ones count.
@@ -165,7 +165,10 @@ def search(index: DataFrame, documents: DataFrame, questions: DataFrame, work: s
     docs = keyed(documents).select("text_key", "doc_id")
     held = docs.groupBy("text_key").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_doc"))
     asked = questions.select("question_id", F.explode(words_of(F.col("text"))).alias("word"))
-    passages = index.where("passage is not null").join(held, "text_key")
+    # Words hold no spaces, and one long string takes much less room on its way than many short ones.
+    passages = (index.where("passage is not null")
+                .select("text_key", "passage", F.array_join("words", " ").alias("words"))
+                .join(held, "text_key").withColumn("words", F.split("words", " ")))
     total = passages.agg(F.sum("copies")).first()[0] or 0
     hits = (passages.select("text_key", "passage", "copies", "first_doc", F.explode("words").alias("word"))
             .join(bounded_broadcast(asked.select("word").distinct()), "word", "left_semi"))

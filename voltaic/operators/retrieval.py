@@ -4,7 +4,8 @@ Every row asks.  Unit vectors are grouped around pivots, and neighbouring groups
 equal size; a large group takes several.  Each question first searches its own shelf, which gives its k-th best
 distance so far.  It goes on to another shelf only if a group there can hold something nearer: its vectors are no
 nearer than the distance to the pivot less the group's radius, nor nearer than the border between the two groups.
-A row is moved once per shelf that is compared with its own, not once per group, and no task holds more than two shelves.
+A row is moved once per shelf that is compared with its own, not once per group, and no comparison holds more than
+two shelves.
 """
 
 from __future__ import annotations
